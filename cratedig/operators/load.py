@@ -223,11 +223,18 @@ def load_batch(
     stored: dict[str, DataFrame | None],
     catalog_dir: str,
     batch_id: str,
+    tables: list[str] | None = None,
+    on_added=None,
 ) -> DataFrame:
     """Load one batch of responses into the catalog; returns (table_name, rows_added).
 
-    Replaying a committed batch id returns its recorded counts and writes nothing.
+    Every table's new rows are computed against the catalog as committed before
+    this batch, written under ``batch=<batch_id>``, and made visible by one commit
+    record written last. Replaying a committed batch id writes nothing and returns
+    its recorded counts; replaying an uncommitted one overwrites its partial output.
+    ``on_added(table, rows, batch_id)`` may write derived outputs before the commit.
     """
+    tables = tables or schemas.CATALOG_TABLES
     commit_path = f"{catalog_dir}/{COMMITS}/batch={batch_id}"
     batches = committed_batches(spark, catalog_dir)
     if batch_id not in batches:
@@ -237,15 +244,27 @@ def load_batch(
         X.rejected(details).write.mode("overwrite").parquet(f"{catalog_dir}/_rejected/batch={batch_id}")
         acc = X.accepted(details)
         counts = []
-        for table in schemas.CATALOG_TABLES:
+        for table in tables:
             current = catalog_table(spark, catalog_dir, table, stored.get(table), batches)
             out = f"{catalog_dir}/{table}/batch={batch_id}"
             new_rows(table, current, acc).write.mode("overwrite").parquet(out)
-            counts.append((table, spark.read.schema(schemas.CATALOG[table][0]).parquet(out).count()))
+            added = spark.read.schema(schemas.CATALOG[table][0]).parquet(out)
+            if on_added is not None:
+                on_added(table, added, batch_id)
+            counts.append((table, added.count()))
         spark.createDataFrame(counts, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(commit_path)
     return spark.read.schema(COMMIT_SCHEMA).parquet(commit_path)
 
 
+def rows_added(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Rows added per table over all committed batches of a catalog folder."""
+    schema = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("batch", T.StringType())])
+    commits = _read_or_none(spark, f"{catalog_dir}/{COMMITS}", schema)
+    if commits is None:
+        return spark.createDataFrame([(t, 0) for t in schemas.CATALOG_TABLES], COMMIT_SCHEMA)
+    return commits.groupBy("table_name").agg(F.sum("rows_added").cast("bigint").alias("rows_added"))
+
+
 def rejected_table(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
     """Quarantined pages of committed batches."""
     schema = T.StructType(

@@ -42,11 +42,15 @@ def scan_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_responses(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored responses read as a stream of new files under the same path."""
+    """The stored responses read as a stream of the files under the same path.
+
+    The path is given as a glob so that it may name one parquet file or a folder
+    of them; new files that match are picked up as they arrive.
+    """
     reader = spark.readStream.schema(schemas.RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, "responses"))
+    return reader.parquet(table_path(base_dir, "responses") + "*")
 
 
 class Catalog:
