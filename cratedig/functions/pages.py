@@ -1,14 +1,14 @@
 """Per-page helper: parse one stored page into raw strings and arrays.
 
-The page is tokenized once with the standard library's ``html.parser`` into a
-light element tree; a single document-order pass then picks out the handful of
+The page is tokenized once by a regular expression into a light element tree; a single document-order pass then picks out the handful of
 elements the catalog needs. Nothing is cleaned here: ids, names, years, ratings
 and durations are derived afterwards by native Spark expressions.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW_TEXT = {"script", "style"}
@@ -57,38 +57,70 @@ class Node:
         return False
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
-        self.stack = [self.root]
+# One regex pass over the markup: comments, declarations and processing
+# instructions are skipped; a tag captures its name and raw attribute text,
+# where quoted values may contain ">".
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
-    def handle_starttag(self, tag, attrs):
-        parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, parent)
-        parent.children.append(node)
-        if tag not in VOID:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        parent = self.stack[-1]
-        parent.children.append(Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, parent))
 
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+def _attrs(raw: str) -> dict:
+    out: dict = {}
+    for m in _ATTR.finditer(raw):
+        name = m.group(1).lower()
+        if name in out:
+            continue
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        out[name] = unescape(value) if value else ""
+    return out
 
 
 def parse_tree(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    """A light element tree: void elements never open, an end tag closes the
+    nearest open element of its name (stray end tags are ignored), and the text
+    of script and style elements is kept out of element text."""
+    root = Node("#document", {}, None)
+    stack = [root]
+    pos = 0
+    n = len(html)
+    while pos < n:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            stack[-1].children.append(unescape(html[pos:]))
+            break
+        if m.start() > pos:
+            text = html[pos : m.start()]
+            stack[-1].children.append(unescape(text) if "&" in text else text)
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        tag = name.lower()
+        if m.group(1):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    break
+            continue
+        raw = m.group(3)
+        parent = stack[-1]
+        node = Node(tag, _attrs(raw) if raw else {}, parent)
+        parent.children.append(node)
+        if tag in RAW_TEXT:
+            close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
+            end = close.start() if close else n
+            node.children.append(html[pos:end])
+            pos = close.end() if close else n
+        elif tag not in VOID and not raw.rstrip().endswith("/"):
+            stack.append(node)
+    return root
 
 
 def _tag(node: Node | None) -> str | None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cratedig.functions import expressions as E
 from cratedig.operators import extract as X
-from cratedig.session import checkpoint_root
+from cratedig.session import Materializer
 from cratedig.sources.catalog import scan_responses
 
 BASE_URL = "https://records.example.test"
@@ -68,38 +68,58 @@ def seed_urls(responses: DataFrame) -> DataFrame:
     return responses.filter((F.col("kind") == "listing") & (page == "1")).select("url").distinct()
 
 
-def crawl_frontier(responses: DataFrame, base_url: str = BASE_URL, max_rounds: int = 100000) -> DataFrame:
+def listing_depths(seeds: DataFrame, edges: DataFrame, keep=None) -> DataFrame:
+    """Fewest listing-to-listing edges from any seed to every reachable listing URL.
+
+    Pointer doubling instead of one round per hop, so a pagination chain of n
+    pages takes about 2*log2(n) rounds:
+
+    1. ``jump[k]`` holds the pairs (src, dst) joined by a walk of exactly 2^k edges;
+       ``jump[k+1]`` is ``jump[k]`` joined with itself.
+    2. A token (url, index) stands for the walk positions index .. index + 2^k - 1
+       starting at ``url``. Starting from the seeds at index 0 with the largest k,
+       each level splits every token into its first half (same url) and its second
+       half (every ``jump[k-1]`` successor, index + 2^(k-1)). Of the tokens that land
+       on one url at one level only the smallest index matters, so each level keeps
+       at most one token per url, and cycles need no special care.
+
+    After the last split every token covers one position, and its index is the
+    length of the shortest walk from a seed, i.e. the BFS depth. ``keep`` writes
+    each level to the shared checkpoint folder, which keeps plans short.
+    """
+    keep = keep or Materializer(edges.sparkSession, "frontier")
+    edges = keep(edges.select("src", "dst").distinct())
+    nodes = edges.select(F.col("src").alias("url")).union(edges.select(F.col("dst").alias("url")))
+    n = nodes.union(seeds.select("url")).distinct().count()
+    levels = max(1, int(n).bit_length())
+    jumps = [edges]
+    for _ in range(1, levels):
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        nxt = a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
+        jumps.append(keep(nxt.distinct()))
+    tokens = seeds.select("url", F.lit(0).cast("long").alias("idx"))
+    for k in range(levels - 1, -1, -1):
+        step = tokens.join(jumps[k], tokens.url == jumps[k].src).select(
+            F.col("dst").alias("url"), (F.col("idx") + F.lit(1 << k)).alias("idx")
+        )
+        tokens = keep(tokens.unionByName(step).groupBy("url").agg(F.min("idx").alias("idx")))
+    return tokens.select("url", F.col("idx").cast("int").alias("depth"))
+
+
+def crawl_frontier(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """Every URL reachable from the seed listings, with its depth and whether it still needs fetching.
 
-    Breadth-first over listing-to-listing edges: each round joins only the newest
-    frontier with the edges and removes what was already visited (anti-join), so
-    cycles terminate. Edges and the visited set are checkpointed to the shared
-    checkpoint folder, which keeps every round's plan short. Detail links are
-    joined once at the end, since detail pages have no outgoing edges.
+    Listing depths come from ``listing_depths`` over the next-page edges of
+    status-200 listing fetches; detail links are joined once at the end, since
+    detail pages have no outgoing edges.
     """
-    spark = responses.sparkSession
-    checkpoint_root(spark)
-    listings = listing_pages(responses)
-    edges = next_page_links(listings, base_url).select("src_url", F.col("url").alias("dst")).checkpoint()
-    details = detail_links(listings, base_url).checkpoint()
-
-    visited = seed_urls(responses).select("url", F.lit(0).alias("depth")).checkpoint()
-    frontier = visited
-    depth = 0
-    while depth < max_rounds:
-        step = (
-            frontier.join(edges, frontier.url == edges.src_url)
-            .select(F.col("dst").alias("url"))
-            .distinct()
-            .join(visited.select("url"), "url", "left_anti")
-        ).checkpoint()
-        if step.isEmpty():
-            break
-        depth += 1
-        frontier = step.select("url", F.lit(depth).alias("depth"))
-        visited = visited.unionByName(frontier).checkpoint()
-
-    listing_rows = visited.select("url", F.lit("listing").alias("kind"), F.col("depth").cast("int"))
+    keep = Materializer(responses.sparkSession, "frontier")
+    listings = keep(listing_pages(responses).select("url", "next_href", "card_hrefs"))
+    edges = next_page_links(listings, base_url).select(F.col("src_url").alias("src"), F.col("url").alias("dst"))
+    details = keep(detail_links(listings, base_url))
+    visited = keep(listing_depths(seed_urls(responses), edges, keep))
+
+    listing_rows = visited.select("url", F.lit("listing").alias("kind"), "depth")
     reached = (
         details.join(visited.withColumnRenamed("url", "src_url"), "src_url")
         .groupBy("url")

@@ -86,13 +86,26 @@ def processable(responses: DataFrame) -> DataFrame:
     return responses.filter((F.col("status") == 200) & F.col("html").isNotNull())
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin the pages over the cluster's cores when the scan yields fewer splits.
+
+    Large inputs arrive in many file splits and are parsed where they are read;
+    only an input too coarse to occupy every core (one small file) pays the
+    shuffle of its page bodies.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_pages(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse each status-200 page with a body once into raw fields (no html column).
 
     Exact duplicate fetches (same url and fetched_at) are kept once.
     """
     ensure_importable(responses.sparkSession)
-    src = processable(responses).select("url", "final_url", "kind", "fetched_at", "html")
+    src = _spread(processable(responses).select("url", "final_url", "kind", "fetched_at", "html"))
     parsed = src.mapInArrow(_parse_batches, PAGE_SCHEMA)
     return parsed.dropDuplicates(["url", "fetched_at"]) if dedupe else parsed
 

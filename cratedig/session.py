@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -89,3 +91,22 @@ def ensure_importable(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+class Materializer:
+    """Cuts lineage by writing frames as parquet under one fresh run folder and reading them back.
+
+    Unlike ``checkpoint()``, the plan runs once (the write); the folder lives
+    under the shared checkpoint root, so the tables survive the loss of an executor.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, purpose)
+        self.n = 0
+
+    def __call__(self, df):
+        self.n += 1
+        path = f"{self.root}/t{self.n:04d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
