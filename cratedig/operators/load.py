@@ -241,7 +241,11 @@ def load_batch(
         staging = f"{catalog_dir}/_staging/batch={batch_id}"
         X.parse_pages(responses).write.mode("overwrite").parquet(staging)
         details = X.detail_pages(spark.read.schema(X.PAGE_SCHEMA).parquet(staging))
-        X.rejected(details).write.mode("overwrite").parquet(f"{catalog_dir}/_rejected/batch={batch_id}")
+        rejects = X.rejected(details)
+        seen = _committed_rejects(spark, catalog_dir, batches)
+        if seen is not None:
+            rejects = rejects.join(seen.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
+        rejects.write.mode("overwrite").parquet(f"{catalog_dir}/_rejected/batch={batch_id}")
         acc = X.accepted(details)
         counts = []
         for table in tables:
@@ -265,21 +269,27 @@ def rows_added(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return commits.groupBy("table_name").agg(F.sum("rows_added").cast("bigint").alias("rows_added"))
 
 
-def rejected_table(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
-    """Quarantined pages of committed batches."""
-    schema = T.StructType(
-        [
-            T.StructField("url", T.StringType()),
-            T.StructField("fetched_at", T.TimestampType()),
-            T.StructField("kind", T.StringType()),
-            T.StructField("reason", T.StringType()),
-            T.StructField("batch", T.StringType()),
-        ]
-    )
-    df = _read_or_none(spark, f"{catalog_dir}/_rejected", schema)
-    if df is None:
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
+
+def _committed_rejects(spark: SparkSession, catalog_dir: str, batches: list[str]) -> DataFrame | None:
+    if not batches:
         return None
-    return df.filter(F.col("batch").isin(committed_batches(spark, catalog_dir)))
+    df = _read_or_none(spark, f"{catalog_dir}/_rejected", REJECT_SCHEMA)
+    return None if df is None else df.filter(F.col("batch").isin(batches))
+
+
+def rejected_table(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
+    """Quarantined pages of committed batches, each rejected fetch once."""
+    return _committed_rejects(spark, catalog_dir, committed_batches(spark, catalog_dir))
 
 
 def load_catalog(spark: SparkSession, base_dir: str, catalog_dir: str, batch_id: str | None = None) -> DataFrame:
