@@ -16,6 +16,7 @@ it (same id) or re-running the load (new id) adds nothing twice.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from cratedig import schemas
 from cratedig.operators import extract as X
-from cratedig.session import new_work_dir
+from cratedig.session import Materializer, new_work_dir
 from cratedig.sources.catalog import Catalog, scan_catalog, scan_responses
 
 ORDER = ["fetched_at", "final_url", "pos"]
@@ -89,12 +90,29 @@ def loaded_table(table: str, existing: DataFrame | None, acc: DataFrame) -> Data
     return added if existing is None else existing.unionByName(added)
 
 
+# Page kinds that feed each table; a job for one table parses only those pages.
+SOURCE_KINDS = {
+    "master": ["master"], "master_release": ["master"], "master_genre": ["master"], "master_style": ["master"],
+    "master_composition": ["master"],
+    "release": ["release"], "release_genre": ["release"], "release_style": ["release"],
+    "release_composition": ["release"], "credit": ["release"], "role": ["release"],
+    "composition": ["master", "release"], "artist": ["master", "release"], "genre": ["master", "release"],
+    "style": ["master", "release"],
+}
+
+
+def pages_for(responses: DataFrame, tables) -> DataFrame:
+    """Only the responses whose page kind feeds one of ``tables`` (filtered before parsing)."""
+    kinds = sorted({k for t in tables for k in SOURCE_KINDS[t]})
+    return responses.filter(F.col("kind").isin(kinds))
+
+
 def load_table_query(table: str):
     """A (spark, base_dir) job returning one catalog table after loading the stored responses."""
 
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         stored = stored_tables(spark, base_dir)[table]
-        return loaded_table(table, stored, accepted_pages(scan_responses(spark, base_dir)))
+        return loaded_table(table, stored, accepted_pages(pages_for(scan_responses(spark, base_dir), [table])))
 
     run.__name__ = f"load_{table}_query"
     run.__doc__ = f"The {table} table after loading the stored responses insert-if-absent."
@@ -170,7 +188,9 @@ def load_conflicts(stored: dict[str, DataFrame | None], acc: DataFrame) -> DataF
 
 def load_conflicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = stored_tables(spark, base_dir)
-    return load_conflicts(stored, accepted_pages(scan_responses(spark, base_dir)))
+    keep = Materializer(spark, "conflicts")
+    pages = keep(X.parse_pages(pages_for(scan_responses(spark, base_dir), list(_ENTITIES))))
+    return load_conflicts(stored, X.accepted(X.detail_pages(pages)))
 
 
 # The persistent catalog with committed load batches.
@@ -225,6 +245,7 @@ def load_batch(
     batch_id: str,
     tables: list[str] | None = None,
     on_added=None,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """Load one batch of responses into the catalog; returns (table_name, rows_added).
 
@@ -239,7 +260,7 @@ def load_batch(
     batches = committed_batches(spark, catalog_dir)
     if batch_id not in batches:
         staging = f"{catalog_dir}/_staging/batch={batch_id}"
-        X.parse_pages(responses).write.mode("overwrite").parquet(staging)
+        X.parse_pages(pages_for(responses, tables)).write.mode("overwrite").parquet(staging)
         details = X.detail_pages(spark.read.schema(X.PAGE_SCHEMA).parquet(staging))
         rejects = X.rejected(details)
         seen = _committed_rejects(spark, catalog_dir, batches)
@@ -247,15 +268,20 @@ def load_batch(
             rejects = rejects.join(seen.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
         rejects.write.mode("overwrite").parquet(f"{catalog_dir}/_rejected/batch={batch_id}")
         acc = X.accepted(details)
-        counts = []
-        for table in tables:
+
+        def write_table(table: str) -> tuple[str, int]:
             current = catalog_table(spark, catalog_dir, table, stored.get(table), batches)
             out = f"{catalog_dir}/{table}/batch={batch_id}"
             new_rows(table, current, acc).write.mode("overwrite").parquet(out)
             added = spark.read.schema(schemas.CATALOG[table][0]).parquet(out)
             if on_added is not None:
                 on_added(table, added, batch_id)
-            counts.append((table, added.count()))
+            return table, added.count()
+
+        # The tables depend only on the committed catalog and this batch's pages, so
+        # their jobs are submitted together and share the cluster.
+        with ThreadPoolExecutor(max_workers=min(len(tables), parallel_tables)) as pool:
+            counts = list(pool.map(write_table, tables))
         spark.createDataFrame(counts, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(commit_path)
     return spark.read.schema(COMMIT_SCHEMA).parquet(commit_path)
 
