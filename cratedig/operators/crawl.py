@@ -136,6 +136,13 @@ def crawl_frontier(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     )
 
 
+def crawl_depth_summary(frontier: DataFrame) -> DataFrame:
+    """Reachable URLs per crawl depth and kind, with how many still need fetching."""
+    return frontier.groupBy("depth", "kind").agg(
+        F.count(F.lit(1)).alias("urls"), F.count(F.when(F.col("needs_fetch"), 1)).alias("to_fetch")
+    )
+
+
 def fetch_status_summary(responses: DataFrame) -> DataFrame:
     """Distinct fetches and distinct URLs per page kind and HTTP status."""
     d = distinct_responses(responses, "kind", "status")
@@ -204,6 +211,10 @@ changed_refetches_query = _on_responses(changed_refetches)
 redirect_map_query = _on_responses(redirect_map)
 
 
+def crawl_depth_summary_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return crawl_depth_summary(crawl_frontier(scan_responses(spark, base_dir)))
+
+
 def next_page_links_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return next_page_links(listing_pages(scan_responses(spark, base_dir)))
 

@@ -63,6 +63,12 @@ def genre_by_decade(masters: DataFrame, master_genres: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("genre_name").alias("genre"), E.decade("year").alias("decade")).agg(_count("masters"))
 
 
+def style_by_decade(masters: DataFrame, master_styles: DataFrame) -> DataFrame:
+    """Distinct stored masters per style and decade."""
+    pairs = _stored_pairs(master_styles, masters.select("id_master", "year"), "id_master", "style_name")
+    return pairs.groupBy(F.col("style_name").alias("style"), E.decade("year").alias("decade")).agg(_count("masters"))
+
+
 def rating_by_genre(masters: DataFrame, master_genres: DataFrame) -> DataFrame:
     """Per genre: stored masters, rated masters and their mean rating."""
     pairs = _stored_pairs(master_genres, masters.select("id_master", "rating"), "id_master", "genre_name")
@@ -203,21 +209,74 @@ def top_credited_artists(credits: DataFrame, artists: DataFrame, n: int = 20) ->
     return per.join(artists.select("id_artist", "name"), "id_artist", "left").select("id_artist", "name", "releases")
 
 
-def collaborator_pairs(credits: DataFrame, min_releases: int = 2) -> DataFrame:
+def collaborator_pairs(credits: DataFrame, min_releases: int = 2, heavy: int = 1000) -> DataFrame:
     """Pairs of artists (not 0) credited together on at least ``min_releases`` releases.
 
-    Artists credited on fewer than ``min_releases`` releases cannot be in a result
-    pair and are removed before the pairs of each release are formed.
+    Artists on fewer than ``min_releases`` releases cannot be in a result pair and
+    are dropped first. Releases with at most ``heavy`` credited artists form their
+    pairs directly. Larger releases never form their pairs; their share of a pair's
+    count is the number of heavy releases both artists are on:
+
+    * for pairs already found on a light release, by joining each artist's heavy
+      releases;
+    * for pairs found on no light release, from the pairs of heavy releases
+      each artist is on. Two artists sharing two heavy releases meet in that
+      release pair's group, and such groups hold only artists that both releases share.
+
+    The count is exact, and no single release's artists are ever paired
+    wholesale however many it credits.
     """
     d = credits.filter(F.col("id_artist") != 0).select("id_release", "id_artist").distinct()
     busy = d.groupBy("id_artist").agg(_count("n")).filter(F.col("n") >= min_releases).select("id_artist")
     d = d.join(busy, "id_artist", "left_semi")
-    a, b = d.alias("a"), d.alias("b")
-    pairs = a.join(b, (F.col("a.id_release") == F.col("b.id_release")) & (F.col("a.id_artist") < F.col("b.id_artist")))
-    return (
-        pairs.groupBy(F.col("a.id_artist").alias("artist_a"), F.col("b.id_artist").alias("artist_b"))
+    sizes = d.groupBy("id_release").agg(_count("size"))
+    light = d.join(sizes.filter(F.col("size") <= heavy).select("id_release"), "id_release", "left_semi")
+    big = d.join(sizes.filter(F.col("size") > heavy).select("id_release"), "id_release", "left_semi")
+
+    a, b = light.alias("a"), light.alias("b")
+    light_counts = (
+        a.join(b, (F.col("a.id_release") == F.col("b.id_release")) & (F.col("a.id_artist") < F.col("b.id_artist")))
+        .groupBy(F.col("a.id_artist").alias("artist_a"), F.col("b.id_artist").alias("artist_b"))
+        .agg(_count("light"))
+    )
+    ha = big.select(F.col("id_artist").alias("artist_a"), F.col("id_release").alias("h"))
+    hb = big.select(F.col("id_artist").alias("artist_b"), F.col("id_release").alias("h"))
+    heavy_of_light = (
+        light_counts.select("artist_a", "artist_b")
+        .join(ha, "artist_a")
+        .join(hb, ["artist_b", "h"])
+        .groupBy("artist_a", "artist_b")
+        .agg(_count("heavy"))
+    )
+    with_light = light_counts.join(heavy_of_light, ["artist_a", "artist_b"], "left").select(
+        "artist_a", "artist_b", (F.col("light") + F.coalesce("heavy", F.lit(0))).alias("releases")
+    )
+
+    per_artist = big.groupBy("id_artist").agg(F.array_sort(F.collect_list("id_release")).alias("hs"))
+    idx = F.sequence(F.lit(0), F.size("hs") - 1)
+    release_pairs = per_artist.filter(F.size("hs") >= 2).select(
+        "id_artist",
+        F.explode(
+            F.flatten(
+                F.transform(idx, lambda i: F.transform(F.slice("hs", i + 2, F.size("hs")), lambda h2: F.struct(F.get("hs", i).alias("h1"), h2.alias("h2"))))
+            )
+        ).alias("p"),
+    )
+    x, y = release_pairs.alias("x"), release_pairs.alias("y")
+    heavy_only = (
+        x.join(y, (F.col("x.p") == F.col("y.p")) & (F.col("x.id_artist") < F.col("y.id_artist")))
+        .select(F.col("x.id_artist").alias("artist_a"), F.col("y.id_artist").alias("artist_b"))
+        .distinct()
+        .join(light_counts.select("artist_a", "artist_b"), ["artist_a", "artist_b"], "left_anti")
+        .join(ha, "artist_a")
+        .join(hb, ["artist_b", "h"])
+        .groupBy("artist_a", "artist_b")
         .agg(_count("releases"))
+    )
+    return (
+        with_light.unionByName(heavy_only)
         .filter(F.col("releases") >= min_releases)
+        .select("artist_a", "artist_b", F.col("releases").cast("bigint"))
     )
 
 
@@ -242,6 +301,12 @@ def release_genre_count_distribution(releases: DataFrame, release_genres: DataFr
     return genre_count_kinds(releases, release_genres, "id_release")
 
 
+def release_style_count_distribution(releases: DataFrame, release_styles: DataFrame) -> DataFrame:
+    """Stored releases by their number of style tag rows (repeats count); untagged releases are absent."""
+    per = release_styles.groupBy("id_release").agg(_count("style_count")).join(releases.select("id_release"), "id_release")
+    return per.groupBy("style_count").agg(_count("releases"))
+
+
 def master_overview(
     masters: DataFrame, artists: DataFrame, master_genres: DataFrame, master_styles: DataFrame, master_versions: DataFrame
 ) -> DataFrame:
@@ -361,6 +426,8 @@ genre_by_decade_query = _q(genre_by_decade, "masters", "master_genres")
 style_cooccurrence_query = _q(style_cooccurrence, "releases", "release_styles")
 genre_style_matrix_query = _q(genre_style_matrix, "releases", "release_genres", "release_styles")
 rating_by_genre_query = _q(rating_by_genre, "masters", "master_genres")
+style_by_decade_query = _q(style_by_decade, "masters", "master_styles")
+release_style_count_distribution_query = _q(release_style_count_distribution, "releases", "release_styles")
 rating_histogram_query = _q(rating_histogram, "releases")
 track_length_by_decade_query = _q(track_length_by_decade, "releases", "release_tracks", "tracks")
 script_share_by_decade_query = _q(script_share_by_decade, "releases", "release_tracks", "tracks")
@@ -406,6 +473,18 @@ FROM (SELECT DISTINCT id_master, genre_name FROM master_genres) p JOIN masters U
 GROUP BY 1, 2
 """
 
+STYLE_BY_DECADE_SQL = f"""
+SELECT p.style_name AS style, {_DEC} AS decade, count(*) AS masters
+FROM (SELECT DISTINCT id_master, style_name FROM master_styles) p JOIN masters USING (id_master)
+GROUP BY 1, 2
+"""
+
+RELEASE_STYLE_COUNT_DISTRIBUTION_SQL = """
+SELECT style_count, count(*) AS releases
+FROM (SELECT s.id_release, count(*) AS style_count FROM release_styles s JOIN releases USING (id_release) GROUP BY 1)
+GROUP BY 1
+"""
+
 RATING_BY_GENRE_SQL = """
 SELECT p.genre_name AS genre, count(*) AS masters, count(rating) AS rated, avg(CAST(rating AS DOUBLE)) AS avg_rating
 FROM (SELECT DISTINCT id_master, genre_name FROM master_genres) p JOIN masters USING (id_master)

@@ -29,7 +29,8 @@ for name in [
     "style_cooccurrence", "genre_style_matrix", "track_length_by_decade", "script_share_by_decade",
     "credits_per_role", "top_credited_artists", "collaborator_pairs", "versions_per_master",
     "release_genre_count_distribution", "master_overview", "top_rated_masters_per_genre",
-    "release_before_master", "various_artist_share", "tracks_per_release",
+    "release_before_master", "various_artist_share", "tracks_per_release", "style_by_decade",
+    "release_style_count_distribution",
 ]:
     CASES[name] = (getattr(analytics, f"{name}_query"), getattr(analytics, f"{name.upper()}_SQL"))
 for name in ["triage_responses", "route_pages", "fetch_status_summary", "retry_queue", "changed_refetches", "redirect_map"]:

@@ -60,3 +60,33 @@ def test_artists_per_genre_error(spark, sf001):
             assert got[g] == len(ids)
         else:
             assert abs(got[g] - len(ids)) <= 0.05 * len(ids)
+
+
+def _pairs_brute(rows, min_releases=2):
+    from itertools import combinations
+
+    by_release = defaultdict(set)
+    for artist, release in rows:
+        if artist != 0:
+            by_release[release].add(artist)
+    counts = defaultdict(int)
+    for artists in by_release.values():
+        for a, b in combinations(sorted(artists), 2):
+            counts[(a, b)] += 1
+    return {k: v for k, v in counts.items() if v >= min_releases}
+
+
+def test_collaborator_pairs_heavy_releases_are_exact(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = set()
+    for release in range(40):
+        size = rnd.choice([2, 3, 5, 30, 40]) if release % 7 else 60
+        for artist in rnd.sample(range(0, 80), size):
+            rows.add((artist, release))
+    credits = spark.createDataFrame([(a, r, "Producer") for a, r in rows], "id_artist long, id_release long, role_name string")
+    want = _pairs_brute(rows)
+    for heavy in (1000, 25, 4):
+        got = {(r.artist_a, r.artist_b): r.releases for r in A.collaborator_pairs(credits, heavy=heavy).collect()}
+        assert got == want, heavy
