@@ -61,9 +61,15 @@ def trim_space(s: Column | str) -> Column:
     return F.regexp_replace(_c(s), r"(?U)^\s+|\s+$", "")
 
 
-def master_title(title: Column | str) -> Column:
-    """Second piece of the title split on ``-``, trimmed, cut before the first `` at ``."""
-    return F.substring_index(trim_space(F.get(F.split(_c(title), "-"), 1)), " at ", 1)
+def master_title(title: Column | str, separator: str = "-") -> Column:
+    """Second piece of the title split on ``separator``, trimmed, cut before the first `` at ``.
+
+    Master pages split on a bare hyphen, so ``Jay-Z - Album`` gives ``Z``; pass
+    ``" - "`` to split on the spaced separator instead.
+    """
+    import re
+
+    return F.substring_index(trim_space(F.get(F.split(_c(title), re.escape(separator)), 1)), " at ", 1)
 
 
 def release_title(title: Column | str) -> Column:
@@ -88,11 +94,17 @@ def rating(text: Column | str) -> Column:
 DURATION_PATTERN = "^[0-9]+:[0-9]+(:[0-9]+)?$"
 
 
-def duration_seconds(text: Column | str) -> Column:
-    """``m:ss`` as seconds from the first two pieces (``1:02:03`` gives 62); empty gives NULL."""
+def duration_seconds(text: Column | str, hours: bool = False) -> Column:
+    """``m:ss`` as seconds from the first two pieces (``1:02:03`` gives 62); empty gives NULL.
+
+    With ``hours=True`` a three-piece duration is read as ``h:mm:ss`` (3723).
+    """
     t = _c(text)
     parts = F.split(t, ":")
-    secs = F.get(parts, 0).try_cast("int") * 60 + F.get(parts, 1).try_cast("int")
+    p0, p1, p2 = (F.get(parts, i).try_cast("int") for i in range(3))
+    secs = p0 * 60 + p1
+    if hours:
+        secs = F.when(F.size(parts) == 3, p0 * 3600 + p1 * 60 + p2).otherwise(secs)
     return F.when(t.rlike(DURATION_PATTERN), secs)
 
 

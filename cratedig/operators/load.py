@@ -48,6 +48,14 @@ def new_entity_rows(existing: DataFrame | None, incoming: DataFrame, keys: list[
             .agg(F.min_by(F.struct(*[F.col(c) for c in values]), order).alias("w"))
             .select(*keys, *[F.col(f"w.{c}").alias(c) for c in values])
         )
+    elif values:
+        # no fetch order to go by: the smallest row per key wins, deterministically
+        winners = (
+            incoming.filter(F.col(keys[0]).isNotNull())
+            .groupBy(*keys)
+            .agg(F.min(F.struct(*[F.col(c) for c in values])).alias("w"))
+            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in values])
+        )
     else:
         winners = incoming.select(*columns).filter(F.col(keys[0]).isNotNull()).distinct()
     if existing is None:
@@ -63,6 +71,20 @@ def new_bridge_rows(existing: DataFrame | None, incoming: DataFrame, columns: li
     return rows.join(existing.select(*columns).distinct(), columns, "left_anti")
 
 
+def insert_if_absent(
+    existing: DataFrame | None, incoming: DataFrame, keys: list[str] | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """``existing`` plus the rows of ``incoming`` it lacks.
+
+    With ``keys``, one row per absent key (the first by ``fetched_at, final_url,
+    pos`` when ``incoming`` carries them); without, each distinct absent row.
+    Existing rows are never changed, and an empty ``incoming`` changes nothing.
+    """
+    columns = columns or (existing.columns if existing is not None else [c for c in incoming.columns if c not in ORDER])
+    added = new_entity_rows(existing, incoming, keys, columns) if keys else new_bridge_rows(existing, incoming, columns)
+    return added if existing is None else existing.unionByName(added)
+
+
 def new_rows(table: str, existing: DataFrame | None, acc: DataFrame) -> DataFrame:
     schema, keys, _ = schemas.CATALOG[table]
     incoming = X.INCOMING[table](acc)

@@ -65,3 +65,20 @@ def test_percent_is_exact_half_up(spark):
     df = spark.createDataFrame([(23, 160), (1, 3), (2, 3), (1, 8), (0, 5)], "n long, t long")
     got = [r.p for r in df.select(E.percent_half_up("n", "t").alias("p")).collect()]
     assert got == [Decimal("14.38"), Decimal("33.33"), Decimal("66.67"), Decimal("12.50"), Decimal("0.00")]
+
+
+def test_options(spark):
+    t = "Jay-Z - Live at Home at Example"
+    assert spark.range(1).select(E.master_title(F.lit(t), " - ").alias("r")).first().r == "Live"
+    assert one(spark, lambda c: E.duration_seconds(c, hours=True), "1:02:03") == 3723
+    assert one(spark, lambda c: E.duration_seconds(c, hours=True), "3:05") == 185
+
+
+def test_insert_if_absent(spark):
+    from cratedig.operators.load import insert_if_absent
+
+    stored = spark.createDataFrame([(7, "Ana")], "id_artist long, name string")
+    incoming = spark.createDataFrame([(7, "Anna"), (8, "Bob"), (8, "Bo")], "id_artist long, name string")
+    assert sorted(tuple(r) for r in insert_if_absent(stored, incoming, ["id_artist"]).collect()) == [(7, "Ana"), (8, "Bo")]
+    empty = spark.createDataFrame([], "id_artist long, name string")
+    assert insert_if_absent(stored, empty, ["id_artist"]).count() == 1
