@@ -60,7 +60,20 @@ def new_entity_rows(existing: DataFrame | None, incoming: DataFrame, keys: list[
         winners = incoming.select(*columns).filter(F.col(keys[0]).isNotNull()).distinct()
     if existing is None:
         return winners.select(*columns)
-    return winners.join(existing.select(*keys), keys, "left_anti").select(*columns)
+    return _absent(winners, existing, keys).select(*columns)
+
+
+def _absent(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``incoming`` whose ``keys`` do not occur in ``existing``.
+
+    The stored table is first cut down to the keys the batch carries (a semi-join,
+    which Spark broadcasts when the batch's keys are under its size threshold), so
+    a small batch never shuffles the whole stored table; the anti-join then runs
+    between two batch-sized sides.
+    """
+    wanted = incoming.select(*keys)
+    present = existing.select(*keys).join(wanted, keys, "left_semi")
+    return incoming.join(present, keys, "left_anti")
 
 
 def new_bridge_rows(existing: DataFrame | None, incoming: DataFrame, columns: list[str]) -> DataFrame:
@@ -68,7 +81,7 @@ def new_bridge_rows(existing: DataFrame | None, incoming: DataFrame, columns: li
     rows = incoming.select(*columns).distinct()
     if existing is None:
         return rows
-    return rows.join(existing.select(*columns).distinct(), columns, "left_anti")
+    return _absent(rows, existing, columns)
 
 
 def insert_if_absent(
@@ -102,8 +115,16 @@ def stored_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame | N
     return out
 
 
-def accepted_pages(responses: DataFrame) -> DataFrame:
-    return X.accepted(X.detail_pages(X.parse_pages(responses)))
+def accepted_pages(responses: DataFrame, stage: bool = False) -> DataFrame:
+    """Accepted detail pages; with ``stage`` the parse is written once to the checkpoint folder.
+
+    Staging keeps a job that uses the pages on several sides (winners, keys,
+    tables) from parsing them more than once.
+    """
+    pages = X.parse_pages(responses)
+    if stage:
+        pages = Materializer(responses.sparkSession, "pages")(pages)
+    return X.accepted(X.detail_pages(pages))
 
 
 def loaded_table(table: str, existing: DataFrame | None, acc: DataFrame) -> DataFrame:
@@ -134,7 +155,8 @@ def load_table_query(table: str):
 
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         stored = stored_tables(spark, base_dir)[table]
-        return loaded_table(table, stored, accepted_pages(pages_for(scan_responses(spark, base_dir), [table])))
+        pages = accepted_pages(pages_for(scan_responses(spark, base_dir), [table]), stage=True)
+        return loaded_table(table, stored, pages)
 
     run.__name__ = f"load_{table}_query"
     run.__doc__ = f"The {table} table after loading the stored responses insert-if-absent."
