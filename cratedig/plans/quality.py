@@ -30,13 +30,14 @@ def dangling_bridge_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per reference check: bridge rows whose value is missing from its entity, and distinct such values."""
     parts = []
     for table, column, target, key in REFERENCE_CHECKS:
-        values = tables[table].select(F.col(column).alias("v"))
+        # rows per distinct value first, so a hot value (artist 0) is one row in the anti-join
+        values = tables[table].groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
         keys = tables[target].select(F.col(key).alias("v"))
         missing = values.join(keys, "v", "left_anti")
         parts.append(
-            missing.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("v").alias("distinct_values")).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows", "distinct_values"
-            )
+            missing.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_values")
+            ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows", "distinct_values")
         )
     return reduce(DataFrame.unionByName, parts)
 

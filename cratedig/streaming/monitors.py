@@ -29,9 +29,18 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
-def fetch_windows(responses_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate of distinct fetches per (hour window, kind)."""
-    d = responses_stream.select("url", "fetched_at", "kind", "status").dropDuplicates(["url", "fetched_at"])
+def fetch_windows(responses_stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Streaming aggregate of distinct fetches per (hour window, kind).
+
+    By default every late fetch counts in its own window and the state keeps all
+    windows and de-duplication keys. ``max_lateness`` (for example ``"7 days"``)
+    sets a watermark instead: state older than that is dropped, and so are fetches
+    arriving later than that behind the newest one.
+    """
+    d = responses_stream.select("url", "fetched_at", "kind", "status")
+    if max_lateness:
+        d = d.withWatermark("fetched_at", max_lateness)
+    d = d.dropDuplicates(["url", "fetched_at"])
     return d.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "kind").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("status") == 200, 1)).alias("ok"),
@@ -39,12 +48,14 @@ def fetch_windows(responses_stream: DataFrame) -> DataFrame:
     )
 
 
-def start_fetch_windows(responses_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+def start_fetch_windows(
+    responses_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, max_lateness: str | None = None
+):
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out_dir}/b={batch_id}")
 
     writer = (
-        fetch_windows(responses_stream)
+        fetch_windows(responses_stream, max_lateness)
         .writeStream.outputMode("update")
         .foreachBatch(write_updates)
         .option("checkpointLocation", checkpoint_dir)
