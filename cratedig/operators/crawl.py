@@ -223,7 +223,7 @@ def detail_links_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return detail_links(listing_pages(scan_responses(spark, base_dir)))
 
 
-# Reference SQL (DuckDB dialect) for the jobs that need no page parsing.
+# Expected-result SQL (DuckDB dialect) for the jobs that need no page parsing.
 _DISTINCT = "(SELECT DISTINCT url, fetched_at, kind, status FROM responses)"
 
 TRIAGE_RESPONSES_SQL = f"""

@@ -447,7 +447,7 @@ various_artist_share_query = _q(various_artist_share, "releases")
 tracks_per_release_query = _q(tracks_per_release, "releases", "release_tracks")
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns, used by the tests.
+# Expected-result SQL (DuckDB dialect) stating what each job returns, used by the tests.
 _DEC = "CAST(floor(year / 10) * 10 AS BIGINT) || 's'"
 
 ARTIST_DISCOGRAPHY_SQL = """

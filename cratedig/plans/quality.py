@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cratedig.sources.catalog import Catalog
 
-# (bridge table, column, referenced table, referenced key) for every reference check.
-REFERENCE_CHECKS = [
+# (bridge table, column, referenced table, referenced key) for every foreign-key check.
+FOREIGN_KEY_CHECKS = [
     ("master_genres", "id_master", "masters", "id_master"),
     ("master_styles", "id_master", "masters", "id_master"),
     ("master_versions", "id_master", "masters", "id_master"),
@@ -27,9 +27,9 @@ BRIDGES = ["master_genres", "master_styles", "release_genres", "release_styles",
 
 
 def dangling_bridge_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference check: bridge rows whose value is missing from its entity, and distinct such values."""
+    """Per foreign-key check: bridge rows whose value is missing from its entity, and distinct such values."""
     parts = []
-    for table, column, target, key in REFERENCE_CHECKS:
+    for table, column, target, key in FOREIGN_KEY_CHECKS:
         # rows per distinct value first, so a hot value (artist 0) is one row in the anti-join
         values = tables[table].groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
         keys = tables[target].select(F.col(key).alias("v"))
@@ -67,7 +67,7 @@ def _tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
 
 
 def dangling_bridge_rows_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    names = {t for check in REFERENCE_CHECKS for t in (check[0], check[2])}
+    names = {t for check in FOREIGN_KEY_CHECKS for t in (check[0], check[2])}
     return dangling_bridge_rows(_tables(spark, base_dir, names))
 
 
@@ -78,7 +78,7 @@ def duplicate_bridge_rows_query(spark: SparkSession, base_dir: str) -> DataFrame
 DANGLING_BRIDGE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(DISTINCT {c}) AS distinct_values "
     f"FROM {t} WHERE {c} NOT IN (SELECT {k} FROM {e})"
-    for t, c, e, k in REFERENCE_CHECKS
+    for t, c, e, k in FOREIGN_KEY_CHECKS
 )
 
 DUPLICATE_BRIDGE_ROWS_SQL = " UNION ALL ".join(

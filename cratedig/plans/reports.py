@@ -129,7 +129,7 @@ def top_styles_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_styles(c.masters, c.master_styles)
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+# Expected-result SQL (DuckDB dialect) stating what each report returns, used by the tests.
 DECADE_SQL = "CAST(floor(year / 10) * 10 AS BIGINT) || 's'"
 SCRIPT_SQL = (
     "CASE WHEN regexp_matches(name, '[Α-Ωα-ωА-я]') THEN 'cyrilic' WHEN name IS NOT NULL THEN 'latin' END"

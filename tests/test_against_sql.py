@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job that has expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -46,7 +46,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     path, con = folder
     fn, sql = CASES[name]
     oracle.assert_same(fn(spark, path), con, sql)
