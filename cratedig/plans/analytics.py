@@ -195,6 +195,12 @@ def credits_per_role(credits: DataFrame) -> DataFrame:
     )
 
 
+def artist_role_profile(credits: DataFrame) -> DataFrame:
+    """Per credited artist (not 0) and role: the number of distinct releases."""
+    d = credits.filter(F.col("id_artist") != 0).select("id_artist", "role_name", "id_release").distinct()
+    return d.groupBy("id_artist", "role_name").agg(_count("releases"))
+
+
 def top_credited_artists(credits: DataFrame, artists: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` artists (not 0) credited on most distinct releases, ties by id."""
     per = (
@@ -434,6 +440,7 @@ script_share_by_decade_query = _q(script_share_by_decade, "releases", "release_t
 approx_length_quantiles_query = _q(approx_length_quantiles, "tracks")
 approx_artists_per_genre_query = _q(approx_artists_per_genre, "masters", "master_genres")
 credits_per_role_query = _q(credits_per_role, "credits")
+artist_role_profile_query = _q(artist_role_profile, "credits")
 top_credited_artists_query = _q(top_credited_artists, "credits", "artists")
 collaborator_pairs_query = _q(collaborator_pairs, "credits")
 versions_per_master_query = _q(versions_per_master, "master_versions", "releases")
@@ -532,6 +539,10 @@ SELECT role_name, count(*) AS credits, count(DISTINCT id_artist) AS artists, cou
 FROM (SELECT DISTINCT * FROM credits) GROUP BY 1
 """
 
+ARTIST_ROLE_PROFILE_SQL = """
+SELECT id_artist, role_name, count(DISTINCT id_release) AS releases FROM credits WHERE id_artist <> 0 GROUP BY 1, 2
+"""
+
 TOP_CREDITED_ARTISTS_SQL = """
 WITH per AS (SELECT id_artist, count(DISTINCT id_release) AS releases FROM credits WHERE id_artist <> 0
              GROUP BY 1 ORDER BY releases DESC, id_artist LIMIT 20)

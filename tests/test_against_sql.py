@@ -30,7 +30,7 @@ for name in [
     "credits_per_role", "top_credited_artists", "collaborator_pairs", "versions_per_master",
     "release_genre_count_distribution", "master_overview", "top_rated_masters_per_genre",
     "release_before_master", "various_artist_share", "tracks_per_release", "style_by_decade",
-    "release_style_count_distribution",
+    "release_style_count_distribution", "artist_role_profile",
 ]:
     CASES[name] = (getattr(analytics, f"{name}_query"), getattr(analytics, f"{name.upper()}_SQL"))
 for name in ["triage_responses", "route_pages", "fetch_status_summary", "retry_queue", "changed_refetches", "redirect_map"]:
