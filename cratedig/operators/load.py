@@ -289,7 +289,7 @@ def load_batch(
     batch_id: str,
     tables: list[str] | None = None,
     on_added=None,
-    parallel_tables: int = 4,
+    parallel_tables: int = 8,
 ) -> DataFrame:
     """Load one batch of responses into the catalog; returns (table_name, rows_added).
 
