@@ -64,3 +64,12 @@ def test_reports_on_empty_tables(spark, tmp_path):
         spark.createDataFrame([], STORED[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     for report in reports.REPORTS:
         assert reports.run_report(spark, str(tmp_path), report).count() == 0
+
+
+def test_script_counts_sum_to_tracks(spark, folder):
+    path, _con = folder
+    from cratedig.sources.catalog import Catalog
+
+    c = Catalog(spark, path)
+    assert sum(r["count"] for r in reports.script_counts(c.tracks).collect()) == c.tracks.count()
+    assert sum(r["count"] for r in reports.decade_distribution(c.masters).collect()) == c.masters.count()
