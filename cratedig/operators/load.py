@@ -254,8 +254,11 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def committed_batches(spark: SparkSession, catalog_dir: str) -> list[str]:
-    """Ids of load batches whose commit record exists (one small row per table and batch)."""
+SUPERSEDED = "_superseded"
+SUPERSEDED_SCHEMA = T.StructType([T.StructField("superseded", T.StringType()), T.StructField("batch", T.StringType())])
+
+
+def _commit_ids(spark: SparkSession, catalog_dir: str) -> list[str]:
     schema = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("batch", T.StringType())])
     commits = _read_or_none(spark, f"{catalog_dir}/{COMMITS}", schema)
     if commits is None:
@@ -263,6 +266,21 @@ def committed_batches(spark: SparkSession, catalog_dir: str) -> list[str]:
     return sorted(r.batch for r in commits.select("batch").distinct().collect())
 
 
+def committed_batches(spark: SparkSession, catalog_dir: str) -> list[str]:
+    """Ids of the live load batches: committed, and not replaced by a committed compaction.
+
+    The lists are small (one entry per batch), so they are collected.
+    """
+    ids = _commit_ids(spark, catalog_dir)
+    if not ids:
+        return []
+    sup = _read_or_none(spark, f"{catalog_dir}/{SUPERSEDED}", SUPERSEDED_SCHEMA)
+    gone = set()
+    if sup is not None:
+        gone = {r.superseded for r in sup.filter(F.col("batch").isin(ids)).select("superseded").distinct().collect()}
+    return [b for b in ids if b not in gone]
+
+
 def catalog_table(
     spark: SparkSession, catalog_dir: str, table: str, stored: DataFrame | None, batches: list[str] | None = None
 ) -> DataFrame | None:
@@ -302,7 +320,7 @@ def load_batch(
     tables = tables or schemas.CATALOG_TABLES
     commit_path = f"{catalog_dir}/{COMMITS}/batch={batch_id}"
     batches = committed_batches(spark, catalog_dir)
-    if batch_id not in batches:
+    if batch_id not in _commit_ids(spark, catalog_dir):
         staging = f"{catalog_dir}/_staging/batch={batch_id}"
         X.parse_pages(pages_for(responses, tables)).write.mode("overwrite").parquet(staging)
         details = X.detail_pages(spark.read.schema(X.PAGE_SCHEMA).parquet(staging))
@@ -371,3 +389,43 @@ def load_catalog(spark: SparkSession, base_dir: str, catalog_dir: str, batch_id:
 def load_catalog_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows added per table by one load of the stored responses into a fresh catalog folder."""
     return load_catalog(spark, base_dir, new_work_dir(spark, "catalog"))
+
+
+# Side tables kept per batch next to the catalog tables: (folder, schema).
+SIDE_TABLES = {
+    "_rejected": T.StructType(REJECT_SCHEMA.fields[:-1]),
+    "_decades": T.StructType([T.StructField("decade", T.StringType()), T.StructField("count", T.LongType())]),
+}
+
+
+def compact_catalog(spark: SparkSession, catalog_dir: str, compaction_id: str | None = None) -> list[str]:
+    """Rewrite every live batch of each catalog and side table into one new batch.
+
+    The new batch's rows are the union of the live batches' rows; a list of the
+    batches it replaces is written next, and its commit record (adding 0 rows)
+    last. Until that commit exists readers keep using the old batches, so a crash
+    at any point leaves the catalog as it was. Old folders are left in place for
+    the operator to remove. Returns the replaced batch ids.
+    """
+    live = committed_batches(spark, catalog_dir)
+    if len(live) < 2:
+        return []
+    cid = compaction_id or f"compact-{uuid.uuid4().hex}"
+    for table in schemas.CATALOG_TABLES:
+        rows = catalog_table(spark, catalog_dir, table, None, live)
+        if rows is not None:
+            rows.write.mode("overwrite").parquet(f"{catalog_dir}/{table}/batch={cid}")
+    for folder, schema in SIDE_TABLES.items():
+        full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+        side = _read_or_none(spark, f"{catalog_dir}/{folder}", full)
+        if side is not None:
+            side.filter(F.col("batch").isin(live)).drop("batch").write.mode("overwrite").parquet(
+                f"{catalog_dir}/{folder}/batch={cid}"
+            )
+    spark.createDataFrame([(b,) for b in live], "superseded string").coalesce(1).write.mode("overwrite").parquet(
+        f"{catalog_dir}/{SUPERSEDED}/batch={cid}"
+    )
+    spark.createDataFrame([(t, 0) for t in schemas.CATALOG_TABLES], COMMIT_SCHEMA).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{catalog_dir}/{COMMITS}/batch={cid}")
+    return live

@@ -99,3 +99,28 @@ def test_entity_keys_stay_unique_after_load(spark, sf001):
         df = q(spark, sf001)
         key = df.columns[0]
         assert df.groupBy(key).count().filter(F.col("count") > 1).count() == 0
+
+
+def test_compaction_keeps_the_catalog(spark, sf001):
+    catalog = _fresh(spark, sf001)
+    stored = LD.stored_tables(spark, sf001)
+    responses = scan_responses(spark, sf001)
+    halves = responses.randomSplit([0.5, 0.5], seed=3)
+    for i, part in enumerate(halves):
+        LD.load_batch(spark, part, stored, catalog, f"b{i}")
+    before = {t: sorted(map(tuple, LD.catalog_table(spark, catalog, t, None).collect()), key=str) for t in schemas.CATALOG_TABLES}
+    rejects = sorted(map(tuple, LD.rejected_table(spark, catalog).drop("batch").collect()), key=str)
+    added = _counts(LD.rows_added(spark, catalog))
+    replaced = LD.compact_catalog(spark, catalog)
+    assert sorted(replaced) == ["b0", "b1"]
+    assert len(LD.committed_batches(spark, catalog)) == 1
+    after = {t: sorted(map(tuple, LD.catalog_table(spark, catalog, t, None).collect()), key=str) for t in schemas.CATALOG_TABLES}
+    assert after == before
+    assert sorted(map(tuple, LD.rejected_table(spark, catalog).drop("batch").collect()), key=str) == rejects
+    assert _counts(LD.rows_added(spark, catalog)) == added
+    # replaying an old batch, or loading everything again, adds nothing
+    LD.load_batch(spark, halves[0], stored, catalog, "b0")
+    replayed = {t: sorted(map(tuple, LD.catalog_table(spark, catalog, t, None).collect()), key=str) for t in schemas.CATALOG_TABLES}
+    assert replayed == before
+    assert set(_counts(LD.load_catalog(spark, sf001, catalog)).values()) == {0}
+    assert LD.compact_catalog(spark, catalog) != []
