@@ -121,7 +121,9 @@ def accepted_pages(responses: DataFrame, stage: bool = False) -> DataFrame:
     Staging keeps a job that uses the pages on several sides (winners, keys,
     tables) from parsing them more than once.
     """
-    pages = X.parse_pages(responses)
+    # Exact duplicate fetches are identical, so they choose the same winners and the
+    # same distinct bridge rows: loading needs no de-duplication shuffle of the pages.
+    pages = X.parse_pages(responses, dedupe=False)
     if stage:
         pages = Materializer(responses.sparkSession, "pages")(pages)
     return X.accepted(X.detail_pages(pages))
@@ -233,7 +235,7 @@ def load_conflicts(stored: dict[str, DataFrame | None], acc: DataFrame) -> DataF
 def load_conflicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = stored_tables(spark, base_dir)
     keep = Materializer(spark, "conflicts")
-    pages = keep(X.parse_pages(pages_for(scan_responses(spark, base_dir), list(_ENTITIES))))
+    pages = keep(X.parse_pages(pages_for(scan_responses(spark, base_dir), list(_ENTITIES)), dedupe=False))
     return load_conflicts(stored, X.accepted(X.detail_pages(pages)))
 
 
@@ -322,9 +324,9 @@ def load_batch(
     batches = committed_batches(spark, catalog_dir)
     if batch_id not in _commit_ids(spark, catalog_dir):
         staging = f"{catalog_dir}/_staging/batch={batch_id}"
-        X.parse_pages(pages_for(responses, tables)).write.mode("overwrite").parquet(staging)
+        X.parse_pages(pages_for(responses, tables), dedupe=False).write.mode("overwrite").parquet(staging)
         details = X.detail_pages(spark.read.schema(X.PAGE_SCHEMA).parquet(staging))
-        rejects = X.rejected(details)
+        rejects = X.rejected(details).dropDuplicates(["url", "fetched_at"])
         seen = _committed_rejects(spark, catalog_dir, batches)
         if seen is not None:
             rejects = rejects.join(seen.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
