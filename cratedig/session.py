@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cratedig") -> SparkSession:
-    """A session tuned for the catalog jobs: AQE on, UTC, no web UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "cratedig") -> SparkSession:
+    """A session tuned for the catalog jobs: AQE on, UTC, no web UI.
+
+    ``master=None`` keeps the master given by the environment (spark-submit).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
