@@ -431,3 +431,27 @@ def compact_catalog(spark: SparkSession, catalog_dir: str, compaction_id: str |
         "overwrite"
     ).parquet(f"{catalog_dir}/{COMMITS}/batch={cid}")
     return live
+
+
+class LoadedCatalog:
+    """The catalog after loads, under the stored table names (``masters``, ``credits`` ...).
+
+    Each table is the stored rows plus the rows of the committed load batches in
+    ``catalog_dir``, so every report and analytics job runs on it unchanged.
+    """
+
+    _NAMES = {stored: table for table, (_s, _k, stored) in schemas.CATALOG.items() if stored}
+
+    def __init__(self, spark: SparkSession, base_dir: str, catalog_dir: str):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.catalog_dir = catalog_dir
+        self._batches = committed_batches(spark, catalog_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name == "responses":
+            return scan_responses(self.spark, self.base_dir)
+        if name not in self._NAMES:
+            raise AttributeError(name)
+        stored = scan_catalog(self.spark, self.base_dir, name)
+        return catalog_table(self.spark, self.catalog_dir, self._NAMES[name], stored, self._batches)

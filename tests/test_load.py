@@ -124,3 +124,16 @@ def test_compaction_keeps_the_catalog(spark, sf001):
     assert replayed == before
     assert set(_counts(LD.load_catalog(spark, sf001, catalog)).values()) == {0}
     assert LD.compact_catalog(spark, catalog) != []
+
+
+def test_reports_over_the_loaded_catalog(spark, sf001, first_load):
+    from cratedig.plans import analytics as A
+    from cratedig.plans import reports as R
+
+    catalog, _ = first_load
+    loaded = LD.LoadedCatalog(spark, sf001, catalog)
+    got = sorted(map(tuple, R.decade_distribution(loaded.masters).collect()), key=str)
+    want = sorted(map(tuple, R.decade_distribution(LD.load_masters_query(spark, sf001)).collect()), key=str)
+    assert got == want
+    assert R.REPORTS["genre_count_share"](loaded).count() > 0
+    assert A.credits_per_role(loaded.credits).count() == LD.load_credits_query(spark, sf001).select("role_name").distinct().count()
