@@ -142,3 +142,31 @@ def test_redirect_uses_final_url_and_earliest_fetch_wins(spark):
     ]
     acc = _acc(spark, rows)
     assert _rows(LD.new_rows("master", None, acc)) == [(10, 7, "Ana's Songs", 1987, Decimal("4.25"))]
+
+
+# Made-up messy markup: uppercase tags, unquoted and repeated attributes, entities,
+# comments and scripts that contain tags, stray end tags and an unclosed <br>.
+MESSY = """<!DOCTYPE html><HTML><HEAD><TITLE>Ana &amp; Bo - &quot;Live&quot; at Home</TITLE></HEAD>
+<BODY><!-- <div class="profile"><a href="/genre/comment">No</a></div> -->
+<DIV CLASS=profile><H1 ID=profile_title><SPAN><A HREF=/artist/7-Ana class=x class=y>Ana</A></SPAN></H1>
+<a href='/genre/rock'>Rock &amp; Roll</a></span><a href="/search/?type=master&amp;year=1999">1999</a><br>
+<script>document.write('<a href="/genre/script">x</a></div>')</script></DIV>
+<span class="rating_value other">3.50</span>
+<TABLE><TR><TD class="tracklist_track_title x"><A href="/track/t9"><span class="tracklist_track_title">Nine</span></A></TD>
+<td class=tracklist_track_duration><span>2:00</span></td></TR></TABLE></BODY></HTML>"""
+
+
+def test_messy_markup():
+    rec = page_fields(MESSY, "master")
+    assert rec["title"] == 'Ana & Bo - "Live" at Home'
+    assert rec["artist_found"] and rec["artist_href"] == "/artist/7-Ana" and rec["artist_text"] == "Ana"
+    assert rec["genres"] == ["Rock & Roll"]
+    assert rec["year_text"] == "1999"
+    assert rec["rating_text"] == "3.50"
+    assert rec["track_hrefs"] == ["/track/t9"] and rec["track_titles"] == ["Nine"] and rec["track_durations"] == ["2:00"]
+
+
+def test_messy_master_row(spark):
+    acc = _acc(spark, [(f"{BASE}/a/master/5", f"{BASE}/a/master/5", "master", 200, MESSY)])
+    assert _rows(LD.new_rows("master", None, acc)) == [(5, 7, '"Live"', 1999, Decimal("3.50"))]
+    assert _rows(LD.new_rows("master_genre", None, acc)) == [(5, "Rock & Roll")]
