@@ -158,3 +158,24 @@ def test_bridge_tables(spark, case, job, stored, name):
     base = [tuple(r) for r in scan_catalog(spark, path, stored).collect()] if stored else []
     want = sorted(base + sorted(exp[4][name] - set(base)))
     assert sorted(tuple(r) for r in job(spark, path).collect()) == want
+
+
+def test_conflicts(spark, case):
+    path, exp = case
+    cols = {"master": ["id_master", "id_artist", "name", "year", "rating"],
+            "release": ["id_release", "id_artist", "name", "year", "rating"],
+            "composition": ["id_composition", "id_artist", "name", "length"],
+            "artist": ["id_artist", "name"]}
+    stored_names = {"master": "masters", "release": "releases", "composition": "tracks", "artist": "artists"}
+    want = set()
+    for index, table in enumerate(["master", "release", "composition", "artist"]):
+        stored = {tuple(r)[0]: tuple(r) for r in scan_catalog(spark, path, stored_names[table]).collect()}
+        for key, row in exp[index].items():
+            if key not in stored:
+                continue
+            for i, col in enumerate(cols[table][1:], start=1):
+                a, b = stored[key][i], row[i]
+                if a != b:
+                    want.add((table, str(key), col, None if a is None else str(a), None if b is None else str(b)))
+    got = {tuple(r) for r in LD.load_conflicts_query(spark, path).collect()}
+    assert got == want
