@@ -96,3 +96,33 @@ def test_fetch_windows_with_generous_watermark_match_sql(spark, sf001, split_inp
     q = M.start_fetch_windows(stream_responses(spark, in_dir, 1), f"{work}/out", f"{work}/ckpt", max_lateness="3650 days")
     q.awaitTermination()
     oracle.assert_same(M.latest_windows(spark, f"{work}/out"), oracle.duck(sf001), M.FETCH_WINDOWS_SQL)
+
+
+def test_crash_inside_a_micro_batch_then_restart(spark, sf001, split_input, tmp_path):
+    files_dir, names = split_input
+    in_dir = str(tmp_path / "in")
+    _stage(files_dir, names, os.path.join(in_dir, "responses.parquet"))
+    work = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"crash-test-{uuid.uuid4().hex[:8]}")
+    stored = LD.stored_tables(spark, sf001)
+    state = {"written": 0, "armed": True}
+
+    def fail_once(table, added, batch_id):
+        # the second micro-batch dies after some of its tables are written, before its commit
+        if state["armed"] and batch_id.endswith("000000000001"):
+            state["written"] += 1
+            if state["written"] == 3:
+                raise RuntimeError("injected failure for the test")
+
+    q = CS.stream_catalog(stream_responses(spark, in_dir, 1), stored, f"{work}/catalog", f"{work}/ckpt", on_added=fail_once)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    state["armed"] = False
+    q = CS.stream_catalog(stream_responses(spark, in_dir, 1), stored, f"{work}/catalog", f"{work}/ckpt")
+    q.awaitTermination()
+    streamed = _counts(LD.rows_added(spark, f"{work}/catalog"))
+    batch = _counts(LD.load_catalog(spark, sf001, f"{work}-batch"))
+    assert streamed == batch
+    for table, (_schema, keys, _stored) in schemas.CATALOG.items():
+        s = LD.catalog_table(spark, f"{work}/catalog", table, None)
+        cols = keys or s.columns
+        assert s.groupBy(*cols).count().filter("count > 1").count() == 0, table
