@@ -15,13 +15,14 @@ RAW_TEXT = {"script", "style"}
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "ordered")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        self.ordered = None
 
     def cls(self) -> str:
         return self.attrs.get("class") or ""
@@ -42,6 +43,11 @@ class Node:
 
     def elements(self):
         """Descendant elements in document order."""
+        if getattr(self, "ordered", None) is not None:
+            return iter(self.ordered)
+        return self._walk()
+
+    def _walk(self):
         stack = list(reversed([c for c in self.children if not isinstance(c, str)]))
         while stack:
             node = stack.pop()
@@ -87,32 +93,36 @@ def parse_tree(html: str) -> Node:
     nearest open element of its name (stray end tags are ignored), and the text
     of script and style elements is kept out of element text."""
     root = Node("#document", {}, None)
+    ordered: list[Node] = []
+    root.children = []
     stack = [root]
     pos = 0
     n = len(html)
+    search = _TOKEN.search
     while pos < n:
-        m = _TOKEN.search(html, pos)
+        m = search(html, pos)
         if m is None:
             stack[-1].children.append(unescape(html[pos:]))
             break
-        if m.start() > pos:
-            text = html[pos : m.start()]
+        start = m.start()
+        if start > pos:
+            text = html[pos:start]
             stack[-1].children.append(unescape(text) if "&" in text else text)
         pos = m.end()
-        name = m.group(2)
+        closing, name, raw = m.groups()
         if name is None:
             continue
         tag = name.lower()
-        if m.group(1):
+        if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
                     break
             continue
-        raw = m.group(3)
         parent = stack[-1]
         node = Node(tag, _attrs(raw) if raw else {}, parent)
         parent.children.append(node)
+        ordered.append(node)
         if tag in RAW_TEXT:
             close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
             end = close.start() if close else n
@@ -120,6 +130,7 @@ def parse_tree(html: str) -> Node:
             pos = close.end() if close else n
         elif tag not in VOID and not raw.rstrip().endswith("/"):
             stack.append(node)
+    root.ordered = ordered
     return root
 
 
