@@ -106,10 +106,40 @@ def listing_depths(seeds: DataFrame, edges: DataFrame, keep=None) -> DataFrame:
     return tokens.select("url", F.col("idx").cast("int").alias("depth"))
 
 
+def bfs_depths(seeds: DataFrame, edges: DataFrame, keep=None) -> DataFrame:
+    """Fewest edges from any seed, one round per hop: join the newest frontier with
+    the edges and keep what was not visited. Exact for any graph; used when the
+    listing graph branches, where doubling's walk tables could grow quadratically."""
+    keep = keep or Materializer(edges.sparkSession, "frontier")
+    edges = keep(edges.select("src", "dst").distinct())
+    visited = keep(seeds.select("url", F.lit(0).alias("depth")))
+    frontier, depth = visited, 0
+    while True:
+        step = keep(
+            frontier.join(edges, frontier.url == edges.src)
+            .select(F.col("dst").alias("url"))
+            .distinct()
+            .join(visited.select("url"), "url", "left_anti")
+        )
+        if step.isEmpty():
+            return visited
+        depth += 1
+        frontier = step.select("url", F.lit(depth).alias("depth"))
+        visited = keep(visited.unionByName(frontier))
+
+
+def reachable_depths(seeds: DataFrame, edges: DataFrame, keep=None) -> DataFrame:
+    """BFS depths by pointer doubling when every URL has at most one next link, else by rounds."""
+    widest = edges.select("src", "dst").distinct().groupBy("src").count().agg(F.max("count")).first()[0]
+    if widest is None or widest <= 1:
+        return listing_depths(seeds, edges, keep)
+    return bfs_depths(seeds, edges, keep)
+
+
 def crawl_frontier(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """Every URL reachable from the seed listings, with its depth and whether it still needs fetching.
 
-    Listing depths come from ``listing_depths`` over the next-page edges of
+    Listing depths come from ``reachable_depths`` over the next-page edges of
     status-200 listing fetches; detail links are joined once at the end, since
     detail pages have no outgoing edges.
     """
@@ -117,7 +147,7 @@ def crawl_frontier(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     listings = keep(listing_pages(responses).select("url", "next_href", "card_hrefs"))
     edges = next_page_links(listings, base_url).select(F.col("src_url").alias("src"), F.col("url").alias("dst"))
     details = keep(detail_links(listings, base_url))
-    visited = keep(listing_depths(seed_urls(responses), edges, keep))
+    visited = keep(reachable_depths(seed_urls(responses), edges, keep))
 
     listing_rows = visited.select("url", F.lit("listing").alias("kind"), "depth")
     reached = (

@@ -4,6 +4,8 @@ import random
 from collections import deque
 from datetime import datetime
 
+import pytest
+
 from cratedig import schemas
 from cratedig.operators import crawl as C
 
@@ -53,14 +55,15 @@ def test_cycle_orphan_and_unfetched(spark):
     }
 
 
-def test_random_graphs_match_bfs(spark):
-    rnd = random.Random(7)
+@pytest.mark.parametrize("fanout", [[1], [0, 1, 1, 1], [1, 1, 1, 2]])
+def test_random_graphs_match_bfs(spark, fanout):
+    rnd = random.Random(7 + len(fanout))
     t = datetime(2026, 3, 1)
     for _ in range(3):
         n = rnd.randint(5, 60)
         adj, rows = {}, []
         for p in range(1, n + 1):
-            for k in range(rnd.choice([1, 1, 1, 2])):
+            for k in range(rnd.choice(fanout)):
                 nxt = rnd.randint(1, n + 5)
                 adj.setdefault(url(p), []).append(url(nxt))
                 rows.append((url(p), url(p), "listing", 200, listing(nxt), t.replace(second=k)))
@@ -68,3 +71,12 @@ def test_random_graphs_match_bfs(spark):
         want = bfs([url(1)], adj)
         got = {r.url: r.depth for r in C.crawl_frontier(df).collect()}
         assert got == want
+
+
+def test_both_depth_methods_agree(spark):
+    rows = [(f"u{i}", f"u{i + 1}") for i in range(40)] + [("u40", "u3"), ("v1", "v2")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    seeds = spark.createDataFrame([("u0",), ("v1",)], "url string")
+    a = {r.url: r.depth for r in C.listing_depths(seeds, edges).collect()}
+    b = {r.url: r.depth for r in C.bfs_depths(seeds, edges).collect()}
+    assert a == b and a["u40"] == 40 and a["v2"] == 1
