@@ -80,3 +80,38 @@ def test_both_depth_methods_agree(spark):
     a = {r.url: r.depth for r in C.listing_depths(seeds, edges).collect()}
     b = {r.url: r.depth for r in C.bfs_depths(seeds, edges).collect()}
     assert a == b and a["u40"] == 40 and a["v2"] == 1
+
+
+def test_frontier_on_stored_responses_matches_bfs(spark, sf001):
+    from urllib.parse import parse_qs, urlparse
+
+    from cratedig.functions.pages import page_fields
+    from cratedig.sources.catalog import scan_responses
+
+    rows = scan_responses(spark, sf001).select("url", "kind", "status", "html").collect()
+    adj, cards = {}, {}
+    for r in rows:
+        if r.kind == "listing" and r.status == 200 and r.html is not None:
+            f = page_fields(r.html, "listing")
+            if f["next_href"] is not None:
+                adj.setdefault(r.url, set()).add(BASE + f["next_href"])
+            for h in f["card_hrefs"]:
+                u = BASE + h
+                kind = "master" if "/master/" in u else "release" if "/release/" in u else None
+                if kind:
+                    cards.setdefault(r.url, set()).add((u, kind))
+    seeds = {r.url for r in rows if r.kind == "listing" and parse_qs(urlparse(r.url).query).get("page", [None])[0] == "1"}
+    depth = bfs(sorted(seeds), {k: sorted(v) for k, v in adj.items()})
+    want = {u: ("listing", d) for u, d in depth.items()}
+    for src, links in cards.items():
+        if src not in depth:
+            continue
+        for u, kind in links:
+            if u in depth:
+                continue
+            d = depth[src] + 1
+            if u not in want or (d, kind) < (want[u][1], want[u][0]):
+                want[u] = (kind, d)
+    done = {r.url for r in rows if r.status in (200, 404)}
+    got = {r.url: (r.kind, r.depth, r.needs_fetch) for r in C.crawl_frontier_query(spark, sf001).collect()}
+    assert got == {u: (k, d, u not in done) for u, (k, d) in want.items()}
