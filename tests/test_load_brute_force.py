@@ -179,3 +179,25 @@ def test_conflicts(spark, case):
                     want.add((table, str(key), col, None if a is None else str(a), None if b is None else str(b)))
     got = {tuple(r) for r in LD.load_conflicts_query(spark, path).collect()}
     assert got == want
+
+
+def test_rejected_pages_follow_the_rules(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        want = {}
+        for r in scan_responses(spark, path).filter(
+            "status = 200 AND html IS NOT NULL AND kind IN ('master', 'release')"
+        ).collect():
+            reason = _reason(r.kind, r.final_url, page_fields(r.html, r.kind))
+            if reason:
+                want[(r.url, r.fetched_at)] = (r.kind, reason)
+        got = [((r.url, r.fetched_at), (r.kind, r.reason)) for r in LD.rejected_pages_query(spark, path).collect()]
+        assert len(got) == len(dict(got))
+        assert dict(got) == want
+
+
+def test_page_raw_fields_one_row_per_fetch(spark, sf001):
+    pages = LD.page_raw_fields_query(spark, sf001)
+    want = scan_responses(spark, sf001).filter("status = 200 AND html IS NOT NULL").select("url", "fetched_at").distinct()
+    assert pages.count() == want.count()
+    assert pages.select("url", "fetched_at").exceptAll(want).count() == 0
