@@ -64,3 +64,29 @@ class Catalog:
         if name in STORED:
             return scan_catalog(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+RESPONSE_FORMATS = ("parquet", "json", "orc")
+
+
+def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Stored fetches from any folder or file of ``fmt`` (parquet, JSON lines or ORC), declared schema.
+
+    JSON timestamps are ISO-8601 text. Write them with microseconds
+    (``yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX``), since fetch order decides which page wins.
+    """
+    if fmt not in RESPONSE_FORMATS:
+        raise ValueError(f"format must be one of {RESPONSE_FORMATS}")
+    return spark.read.schema(schemas.RESPONSES).format(fmt).load(path)
+
+
+def read_responses_stream(
+    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The same as a stream of new files arriving under ``path``."""
+    if fmt not in RESPONSE_FORMATS:
+        raise ValueError(f"format must be one of {RESPONSE_FORMATS}")
+    reader = spark.readStream.schema(schemas.RESPONSES).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)

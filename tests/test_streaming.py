@@ -126,3 +126,27 @@ def test_crash_inside_a_micro_batch_then_restart(spark, sf001, split_input, tmp_
         s = LD.catalog_table(spark, f"{work}/catalog", table, None)
         cols = keys or s.columns
         assert s.groupBy(*cols).count().filter("count > 1").count() == 0, table
+
+
+def test_responses_from_json_lines(spark, sf0001, tmp_path):
+    from cratedig.operators import extract as X
+    from cratedig.sources.catalog import read_responses, read_responses_stream
+
+    src = scan_responses(spark, sf0001)
+    out = str(tmp_path / "responses-json")
+    src.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
+    back = read_responses(spark, out, "json")
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    assert X.parse_pages(back).count() == X.parse_pages(src).count()
+    rows = []
+    q = (
+        read_responses_stream(spark, out, "json", 1)
+        .writeStream.foreachBatch(lambda df, _id: rows.append(df.count()))
+        .trigger(availableNow=True)
+        .option("checkpointLocation", str(tmp_path / "ckpt"))
+        .start()
+    )
+    q.awaitTermination()
+    assert sum(rows) == src.count()
+    with pytest.raises(ValueError):
+        read_responses(spark, out, "csv")
