@@ -451,3 +451,23 @@ class LoadedCatalog:
             raise AttributeError(name)
         stored = scan_catalog(self.spark, self.base_dir, name)
         return catalog_table(self.spark, self.catalog_dir, self._NAMES[name], stored, self._batches)
+
+
+def export_catalog(
+    spark: SparkSession, base_dir: str, catalog_dir: str, out_dir: str, include_responses: bool = False
+) -> list[str]:
+    """Write the loaded catalog as a full snapshot in the stored-table layout.
+
+    Each stored table becomes ``<out_dir>/<name>.parquet`` (stored rows plus the
+    committed batches), so every job here, and the next load, can read the snapshot
+    as its input folder. Returns the table names written.
+    """
+    loaded = LoadedCatalog(spark, base_dir, catalog_dir)
+    written = []
+    for name in LoadedCatalog._NAMES:
+        getattr(loaded, name).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+        written.append(name)
+    if include_responses:
+        scan_responses(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/responses.parquet")
+        written.append("responses")
+    return written

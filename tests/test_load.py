@@ -137,3 +137,18 @@ def test_reports_over_the_loaded_catalog(spark, sf001, first_load):
     assert got == want
     assert R.REPORTS["genre_count_share"](loaded).count() > 0
     assert A.credits_per_role(loaded.credits).count() == LD.load_credits_query(spark, sf001).select("role_name").distinct().count()
+
+
+def test_export_is_a_valid_input_folder(spark, sf001, first_load, tmp_path):
+    from cratedig.plans import reports as R
+
+    catalog, counts = first_load
+    out = str(tmp_path / "snapshot")
+    names = LD.export_catalog(spark, sf001, catalog, out, include_responses=True)
+    assert len(names) == 12
+    want = sorted(map(tuple, R.decade_distribution(LD.LoadedCatalog(spark, sf001, catalog).masters).collect()), key=str)
+    assert sorted(map(tuple, R.decade_distribution_query(spark, out).collect()), key=str) == want
+    assert LD.load_masters_query(spark, out).count() == LD.load_masters_query(spark, sf001).count()
+    # the bridges without a stored table (master tracks) and the dimensions are re-derived from pages
+    again = _counts(LD.load_catalog(spark, out, _fresh(spark, out)))
+    assert {t: n for t, n in again.items() if schemas.CATALOG[t][2]} == {t: 0 for t in again if schemas.CATALOG[t][2]}
