@@ -322,6 +322,14 @@ def load_batch(
         staging = f"{catalog_dir}/_staging/batch={batch_id}"
         X.parse_pages(pages_for(responses, tables), dedupe=False).write.mode("overwrite").parquet(staging)
         details = X.detail_pages(spark.read.schema(X.PAGE_SCHEMA).parquet(staging))
+        # every fetch's action (process, drop or retry), so the next crawl can pick up the retries
+        from cratedig.operators.crawl import triage_responses
+
+        triage = triage_responses(responses)
+        seen_triage = _committed_side(spark, catalog_dir, "_triage", TRIAGE_SCHEMA, batches)
+        if seen_triage is not None:
+            triage = triage.join(seen_triage.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
+        triage.write.mode("overwrite").parquet(f"{catalog_dir}/_triage/batch={batch_id}")
         rejects = X.rejected(details).dropDuplicates(["url", "fetched_at"])
         seen = _committed_rejects(spark, catalog_dir, batches)
         if seen is not None:
@@ -390,7 +398,32 @@ def load_catalog_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Side tables kept per batch next to the catalog tables: (folder, schema).
+TRIAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("action", T.StringType()),
+    ]
+)
+
+
+def _committed_side(spark, catalog_dir, folder, schema, batches) -> DataFrame | None:
+    if not batches:
+        return None
+    full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+    df = _read_or_none(spark, f"{catalog_dir}/{folder}", full)
+    return None if df is None else df.filter(F.col("batch").isin(batches)).drop("batch")
+
+
+def triage_table(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
+    """The action (process, drop, retry) of every fetch seen by the committed batches, once each."""
+    return _committed_side(spark, catalog_dir, "_triage", TRIAGE_SCHEMA, committed_batches(spark, catalog_dir))
+
+
 SIDE_TABLES = {
+    "_triage": TRIAGE_SCHEMA,
     "_rejected": T.StructType(REJECT_SCHEMA.fields[:-1]),
     "_decades": T.StructType([T.StructField("decade", T.StringType()), T.StructField("count", T.LongType())]),
 }

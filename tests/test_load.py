@@ -152,3 +152,13 @@ def test_export_is_a_valid_input_folder(spark, sf001, first_load, tmp_path):
     # the bridges without a stored table (master tracks) and the dimensions are re-derived from pages
     again = _counts(LD.load_catalog(spark, out, _fresh(spark, out)))
     assert {t: n for t, n in again.items() if schemas.CATALOG[t][2]} == {t: 0 for t in again if schemas.CATALOG[t][2]}
+
+
+def test_load_records_the_triage(spark, sf001, first_load):
+    from cratedig.operators import crawl as C
+
+    catalog, _ = first_load
+    triage = LD.triage_table(spark, catalog)
+    direct = C.triage_responses(scan_responses(spark, sf001))
+    assert triage.exceptAll(direct).count() == 0
+    assert triage.select("url", "fetched_at").distinct().count() == direct.count()
