@@ -150,3 +150,16 @@ def test_responses_from_json_lines(spark, sf0001, tmp_path):
     assert sum(rows) == src.count()
     with pytest.raises(ValueError):
         read_responses(spark, out, "csv")
+
+
+def test_decade_report_survives_compaction(spark, sf001, split_input, tmp_path):
+    files_dir, names = split_input
+    in_dir = str(tmp_path / "in")
+    _stage(files_dir, names, os.path.join(in_dir, "responses.parquet"))
+    work = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"decades-compact-{uuid.uuid4().hex[:8]}")
+    masters = scan_catalog(spark, sf001, "masters")
+    q, report = CS.stream_decade_distribution(spark, stream_responses(spark, in_dir, 1), masters, work)
+    q.awaitTermination()
+    before = sorted(map(tuple, report().collect()), key=str)
+    assert len(LD.compact_catalog(spark, f"{work}/catalog")) >= 2
+    assert sorted(map(tuple, report().collect()), key=str) == before
