@@ -1,0 +1,34 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cratedig.session import Materializer
+
+
+def components(links: DataFrame, keep: Materializer) -> DataFrame:
+    """(node, root) for each node with a link, where root is the smallest node that links lead to.
+
+    ``links`` has two long columns, a and b. Rounds alternate two steps until nothing changes: each node's larger
+    neighbours are linked to its smallest neighbour, then its smaller ones are. The number of rounds grows with the
+    logarithm of the number of nodes. ``keep`` stores each round's links, so a lost executor costs one round at most.
+    """
+    stars = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while (now := _state(stars)) != before:
+        before = now
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        large = keep(large)
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        stars = keep(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+    roots = stars.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("root"))
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
