@@ -35,6 +35,8 @@ _CLASSES = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() else "a"
 
 
 def shape(word: str) -> str:
+    if word.isalpha():
+        return "a" if word.islower() else "A" if word.isupper() else "Aa"
     for pattern, letter in _CLASSES:
         word = pattern.sub(letter, word)
     return word
@@ -78,11 +80,11 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
         reader, (places, signs) = Reader(), index_vectors()
         total = np.zeros(2 * BUCKETS * SIZE)
         for batch in slices(batches):
-            for text in batch.column(0).to_pylist():
-                for ids in reader.read(text or ""):
-                    for here, there in ((ids[1:], ids[:-1]), (ids[:-1], ids[1:])):
-                        spots = here[:, None] * SIZE + places[there]
-                        np.add.at(total, spots.ravel(), np.broadcast_to(signs, spots.shape).ravel())
+            pairs = [(ids[1:], ids[:-1]) for text in batch.column(0).to_pylist() for ids in reader.read(text or "")]
+            later, earlier = (np.concatenate(side) for side in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
+            for here, there in ((later, earlier), (earlier, later)):
+                for spike, sign in enumerate(signs):
+                    total += sign * np.bincount(here * SIZE + places[there, spike], minlength=total.size)
         table_ = total.reshape(-1, SIZE).astype(np.int64)
         used = np.flatnonzero(table_.any(axis=1))
         yield pa.record_batch([pa.array(used), *(pa.array(table_[used, i]) for i in range(SIZE))], names=["bucket", *names])

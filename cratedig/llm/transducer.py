@@ -28,8 +28,8 @@ import regex
 BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_END = "</w>"
 
-MAX_STATES = 600_000  # states and pair checks kept before the tables start anew
-MAX_PARTS = 150_000  # encoded text parts kept
+MAX_STATES = 1_200_000  # states and pair checks kept before the tables start anew
+MAX_PARTS = 300_000  # encoded text parts kept
 MAX_PART_CHARS = 48  # longer parts are not kept
 
 _CUT = re.compile(r"(?= \S)")
@@ -111,6 +111,7 @@ class Transducer:
         self.start = _State(self, ("",), "", (0,))
         self.states = {("", ""): self.start}
         self.pairs: dict[tuple[str, str], bool] = {}
+        gc.collect()  # the states before point at each other
 
     def merged(self, symbols: str, least: int = 1) -> list[str]:
         """Byte-pair encoding by its definition, until ``least`` parts are left; used on short strings only."""
