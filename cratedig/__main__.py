@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     from cratedig.session import build_session
 
-    spark = build_session(master=args.master) if args.master else build_session()
+    spark = build_session(master=args.master)
     df = JOBS[args.job](spark, args.folder)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

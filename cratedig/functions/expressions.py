@@ -95,17 +95,18 @@ DURATION_PATTERN = "^[0-9]+:[0-9]+(:[0-9]+)?$"
 
 
 def duration_seconds(text: Column | str, hours: bool = False) -> Column:
-    """``m:ss`` as seconds from the first two pieces (``1:02:03`` gives 62); empty gives NULL.
+    """``m:ss`` as seconds from the first two pieces (``1:02:03`` gives 62); empty, or too long for an int, gives NULL.
 
     With ``hours=True`` a three-piece duration is read as ``h:mm:ss`` (3723).
     """
     t = _c(text)
     parts = F.split(t, ":")
-    p0, p1, p2 = (F.get(parts, i).try_cast("int") for i in range(3))
-    secs = p0 * 60 + p1
+    p0, p1, p2 = (F.get(parts, i).try_cast("bigint") for i in range(3))
+    secs = F.try_add(F.try_multiply(p0, F.lit(60)), p1)
     if hours:
-        secs = F.when(F.size(parts) == 3, p0 * 3600 + p1 * 60 + p2).otherwise(secs)
-    return F.when(t.rlike(DURATION_PATTERN), secs)
+        longer = F.try_add(F.try_multiply(secs, F.lit(60)), p2)
+        secs = F.when(F.size(parts) == 3, longer).otherwise(secs)
+    return F.when(t.rlike(DURATION_PATTERN), secs).try_cast("int")
 
 
 def role_name(text: Column | str) -> Column:

@@ -12,6 +12,9 @@ from html import unescape
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW_TEXT = {"script", "style"}
+# An element whose end tag may be left out: what it closes when it begins, and where looking for that stops.
+_CELLS = ({"td", "th"}, {"tr", "table"})
+CLOSES = {"li": ({"li"}, {"ul", "ol"}), "td": _CELLS, "th": _CELLS, "tr": ({"tr"}, {"table"})}
 
 
 class Node:
@@ -65,9 +68,11 @@ class Node:
 
 # One regex pass over the markup: comments, declarations and processing
 # instructions are skipped; a tag captures its name and raw attribute text,
-# where quoted values may contain ">".
+# where quoted values may contain ">". Possessive quantifiers keep the time linear,
+# also in tags that never end.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*+)"
+    r"((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*'|(?=[^\"'])|[\"']))*+)>",
     re.S,
 )
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -119,6 +124,14 @@ def parse_tree(html: str) -> Node:
                     del stack[i:]
                     break
             continue
+        if tag in CLOSES:
+            siblings, limits = CLOSES[tag]
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag in siblings:
+                    del stack[i:]
+                    break
+                if stack[i].tag in limits:
+                    break
         parent = stack[-1]
         node = Node(tag, _attrs(raw) if raw else {}, parent)
         parent.children.append(node)
@@ -138,15 +151,15 @@ def _tag(node: Node | None) -> str | None:
     return node.tag if node is not None else None
 
 
-def _is_artist_link(a: Node) -> bool:
-    """``#profile_title > span > (span | spanitemprop)? > a``."""
+def _is_artist_link(a: Node, release: bool) -> bool:
+    """``#profile_title > span > (span | spanitemprop) > a``; on master pages also ``#profile_title > span > a``."""
     p = a.parent
     if p is None or p.tag not in ("span", "spanitemprop"):
         return False
     g = p.parent
     if g is None:
         return False
-    if p.tag == "span" and g.attrs.get("id") == "profile_title":
+    if not release and p.tag == "span" and g.attrs.get("id") == "profile_title":
         return True
     return g.tag == "span" and g.parent is not None and g.parent.attrs.get("id") == "profile_title"
 
@@ -211,14 +224,16 @@ def page_fields(html: str | None, kind: str | None) -> dict:
     try:
         root = parse_tree(html)
     except Exception as exc:  # a page that cannot be tokenized is quarantined, not fatal
-        rec["parse_error"] = f"{type(exc).__name__}: {exc}"[:200]
+        rec["parse_error"] = f"{type(exc).__name__}: {exc}"
         return rec
     listing = kind == "listing"
     release = kind == "release"
+    paged = False
     for el in root.elements():
         tag, attrs = el.tag, el.attrs
         if listing:
-            if rec["next_href"] is None and el.has_class("pagination_next"):
+            if not paged and el.has_class("pagination_next"):
+                paged = True
                 rec["next_href"] = attrs.get("href")
             if tag == "a" and _is_card_link(el):
                 rec["card_hrefs"].append(attrs.get("href"))
@@ -237,7 +252,7 @@ def page_fields(html: str | None, kind: str | None) -> dict:
             if rec["year_text"] is None and href is not None:
                 if (release and "year=" in href) or (not release and "year" in href and el.ancestor_with_class("profile")):
                     rec["year_text"] = el.text()
-            if not rec["artist_found"] and _is_artist_link(el):
+            if not rec["artist_found"] and _is_artist_link(el, release):
                 rec["artist_found"] = True
                 rec["artist_href"] = href if href is not None else ""
                 rec["artist_text"] = el.text()

@@ -64,7 +64,7 @@ def detail_links(listings: DataFrame, base_url: str = BASE_URL) -> DataFrame:
 
 def seed_urls(responses: DataFrame) -> DataFrame:
     """Listing URLs whose ``page`` query parameter is exactly 1."""
-    page = F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit("page"))
+    page = F.regexp_extract("url", r"^[^?#]*\?(?:[^&#]*&)*?page=([^&#]*)", 1)  # also in URLs that strict parsing refuses
     return responses.filter((F.col("kind") == "listing") & (page == "1")).select("url").distinct()
 
 

@@ -86,26 +86,16 @@ def processable(responses: DataFrame) -> DataFrame:
     return responses.filter((F.col("status") == 200) & F.col("html").isNotNull())
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Round-robin the pages over the cluster's cores when the scan yields fewer splits.
-
-    Large inputs arrive in many file splits and are parsed where they are read;
-    only an input too coarse to occupy every core (one small file) pays the
-    shuffle of its page bodies.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def parse_pages(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_pages(responses: DataFrame, dedupe: bool = True, partitions: int | None = None) -> DataFrame:
     """Parse each status-200 page with a body once into raw fields (no html column).
 
-    Exact duplicate fetches (same url and fetched_at) are kept once.
+    Exact duplicate fetches (same url and fetched_at) are kept once. Pages are parsed where they are read;
+    ``partitions`` deals them out first, for an input in fewer files than there are cores.
     """
     ensure_importable(responses.sparkSession)
-    src = _spread(processable(responses).select("url", "final_url", "kind", "fetched_at", "html"))
+    src = processable(responses).select("url", "final_url", "kind", "fetched_at", "html")
+    if partitions:
+        src = src.repartition(partitions)
     parsed = src.mapInArrow(_parse_batches, PAGE_SCHEMA)
     return parsed.dropDuplicates(["url", "fetched_at"]) if dedupe else parsed
 
@@ -214,7 +204,7 @@ def artist_rows(acc: DataFrame) -> DataFrame:
         "fetched_at",
         "final_url",
         # primary first, then credited artists in document order
-        (F.lit(1) + F.col("i").cast("bigint") * 1_000_000 + F.col("j")).alias("pos"),
+        (F.shiftleft((F.col("i") + 1).cast("bigint"), 32) + F.col("j")).alias("pos"),
     )
     return primary.unionByName(credited)
 

@@ -59,23 +59,16 @@ def new_entity_rows(existing: DataFrame | None, incoming: DataFrame, keys: list[
     return _absent(winners, existing, keys).select(*columns)
 
 
-# Largest number of batch keys broadcast against a stored table (a few tens of MB).
-BROADCAST_KEYS_MAX = 1_000_000
-
-
 def _absent(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``incoming`` whose ``keys`` do not occur in ``existing``.
 
-    The stored table is first cut down to the keys the batch carries (a semi-join),
-    and the anti-join then runs between two batch-sized sides. The batch's keys are
-    counted first: up to ``BROADCAST_KEYS_MAX`` they, and the present keys (a subset
-    of them), are broadcast, so a small batch reads the stored table once without
-    shuffling it; a larger batch uses shuffle joins.
+    The candidates are written once, so Spark knows their size. The stored table is
+    cut down to their keys first: Spark broadcasts a small batch's keys, and the
+    stored table is then read without being shuffled.
     """
-    wanted = incoming.select(*keys)
-    small = wanted.count() <= BROADCAST_KEYS_MAX
-    present = existing.select(*keys).join(F.broadcast(wanted) if small else wanted, keys, "left_semi")
-    return incoming.join(F.broadcast(present) if small else present, keys, "left_anti")
+    candidates = Materializer(incoming.sparkSession, "candidates")(incoming)
+    present = existing.select(*keys).join(candidates.select(*keys), keys, "left_semi").distinct()
+    return candidates.join(present, keys, "left_anti")
 
 
 def new_bridge_rows(existing: DataFrame | None, incoming: DataFrame, columns: list[str]) -> DataFrame:

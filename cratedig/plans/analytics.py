@@ -215,74 +215,27 @@ def top_credited_artists(credits: DataFrame, artists: DataFrame, n: int = 20) ->
     return per.join(artists.select("id_artist", "name"), "id_artist", "left").select("id_artist", "name", "releases")
 
 
-def collaborator_pairs(credits: DataFrame, min_releases: int = 2, heavy: int = 1000) -> DataFrame:
-    """Pairs of artists (not 0) credited together on at least ``min_releases`` releases.
+ARTIST_BLOCKS = 8
 
-    Artists on fewer than ``min_releases`` releases cannot be in a result pair and
-    are dropped first. Releases with at most ``heavy`` credited artists form their
-    pairs directly. Larger releases never form their pairs; their share of a pair's
-    count is the number of heavy releases both artists are on:
 
-    * for pairs already found on a light release, by joining each artist's heavy
-      releases;
-    * for pairs found on no light release, from the pairs of heavy releases
-      each artist is on. Two artists sharing two heavy releases meet in that
-      release pair's group, and such groups hold only artists that both releases share.
+def collaborator_pairs(credits: DataFrame, min_releases: int = 2) -> DataFrame:
+    """Pairs of artists (not 0) credited together on at least ``min_releases`` releases.
 
-    The count is exact, and no single release's artists are ever paired
-    wholesale however many it credits.
+    Artists on fewer than ``min_releases`` releases cannot be in a result pair and are dropped first. The others meet on
+    their releases. Each release's artists are dealt over ``ARTIST_BLOCKS`` blocks, which spreads the pairs of a release
+    with very many artists over as many tasks.
     """
     d = credits.filter(F.col("id_artist") != 0).select("id_release", "id_artist").distinct()
     busy = d.groupBy("id_artist").agg(_count("n")).filter(F.col("n") >= min_releases).select("id_artist")
     d = d.join(busy, "id_artist", "left_semi")
-    sizes = d.groupBy("id_release").agg(_count("size"))
-    light = d.join(sizes.filter(F.col("size") <= heavy).select("id_release"), "id_release", "left_semi")
-    big = d.join(sizes.filter(F.col("size") > heavy).select("id_release"), "id_release", "left_semi")
-
-    a, b = light.alias("a"), light.alias("b")
-    light_counts = (
-        a.join(b, (F.col("a.id_release") == F.col("b.id_release")) & (F.col("a.id_artist") < F.col("b.id_artist")))
-        .groupBy(F.col("a.id_artist").alias("artist_a"), F.col("b.id_artist").alias("artist_b"))
-        .agg(_count("light"))
-    )
-    ha = big.select(F.col("id_artist").alias("artist_a"), F.col("id_release").alias("h"))
-    hb = big.select(F.col("id_artist").alias("artist_b"), F.col("id_release").alias("h"))
-    heavy_of_light = (
-        light_counts.select("artist_a", "artist_b")
-        .join(ha, "artist_a")
-        .join(hb, ["artist_b", "h"])
-        .groupBy("artist_a", "artist_b")
-        .agg(_count("heavy"))
-    )
-    with_light = light_counts.join(heavy_of_light, ["artist_a", "artist_b"], "left").select(
-        "artist_a", "artist_b", (F.col("light") + F.coalesce("heavy", F.lit(0))).alias("releases")
-    )
-
-    per_artist = big.groupBy("id_artist").agg(F.array_sort(F.collect_list("id_release")).alias("hs"))
-    idx = F.sequence(F.lit(0), F.size("hs") - 1)
-    release_pairs = per_artist.filter(F.size("hs") >= 2).select(
-        "id_artist",
-        F.explode(
-            F.flatten(
-                F.transform(idx, lambda i: F.transform(F.slice("hs", i + 2, F.size("hs")), lambda h2: F.struct(F.get("hs", i).alias("h1"), h2.alias("h2"))))
-            )
-        ).alias("p"),
-    )
-    x, y = release_pairs.alias("x"), release_pairs.alias("y")
-    heavy_only = (
-        x.join(y, (F.col("x.p") == F.col("y.p")) & (F.col("x.id_artist") < F.col("y.id_artist")))
-        .select(F.col("x.id_artist").alias("artist_a"), F.col("y.id_artist").alias("artist_b"))
-        .distinct()
-        .join(light_counts.select("artist_a", "artist_b"), ["artist_a", "artist_b"], "left_anti")
-        .join(ha, "artist_a")
-        .join(hb, ["artist_b", "h"])
+    a = d.select("id_release", F.col("id_artist").alias("artist_a"), F.pmod(F.hash("id_artist"), F.lit(ARTIST_BLOCKS)).alias("block"))
+    b = d.select("id_release", F.col("id_artist").alias("artist_b"), F.explode(F.sequence(F.lit(0), F.lit(ARTIST_BLOCKS - 1))).alias("block"))
+    return (
+        a.join(b, ["id_release", "block"])
+        .filter(F.col("artist_a") < F.col("artist_b"))
         .groupBy("artist_a", "artist_b")
         .agg(_count("releases"))
-    )
-    return (
-        with_light.unionByName(heavy_only)
         .filter(F.col("releases") >= min_releases)
-        .select("artist_a", "artist_b", F.col("releases").cast("bigint"))
     )
 
 

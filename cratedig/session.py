@@ -16,15 +16,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "cratedig") -> SparkSession:
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None, app: str = "cratedig") -> SparkSession:
     """A session tuned for the catalog jobs: AQE on, UTC, no web UI.
 
-    ``master=None`` keeps the master given by the environment (spark-submit).
+    ``master=None`` keeps the master given by the environment (spark-submit), and without
+    ``shuffle_partitions`` the session keeps the cluster's own number of them.
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -1,15 +1,14 @@
 """Streaming crawl monitor: fetch counts per hour of fetch time and page kind.
 
-Exact duplicate fetches are dropped with Structured Streaming's de-duplication
-on (url, fetched_at), and counts are kept per one-hour tumbling window in the
-state store. No watermark is set because late fetches (hours to days behind)
-must still count in their own window; on large streams use the RocksDB state
-store provider. Each micro-batch's updated windows are written under its batch
-id (an idempotent overwrite on replay); the report keeps the latest value per window.
+Each micro-batch appends its fetches, stored by day, and then counts anew the hours
+that it touched. A fetch that arrives days late so counts in its own hour, and no
+state grows with the stream. Both writes go under the micro-batch's id, so a replay
+overwrites them; the report keeps the latest count of each hour.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from cratedig.session import new_work_dir
 from cratedig.sources.catalog import stream_responses
 
+FETCH_SCHEMA = "url string, fetched_at timestamp, kind string, status int, b long, day date"
 WINDOW_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -29,35 +29,36 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
-def fetch_windows(responses_stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Streaming aggregate of distinct fetches per (hour window, kind).
-
-    By default every late fetch counts in its own window and the state keeps all
-    windows and de-duplication keys. ``max_lateness`` (for example ``"7 days"``)
-    sets a watermark instead: state older than that is dropped, and so are fetches
-    arriving later than that behind the newest one.
-    """
-    d = responses_stream.select("url", "fetched_at", "kind", "status")
-    if max_lateness:
-        d = d.withWatermark("fetched_at", max_lateness)
-    d = d.dropDuplicates(["url", "fetched_at"])
-    return d.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "kind").agg(
+def count_windows(fetches: DataFrame) -> DataFrame:
+    """Distinct fetches per hour and kind."""
+    d = fetches.dropDuplicates(["url", "fetched_at"])
+    return d.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "kind").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("status") == 200, 1)).alias("ok"),
         F.count(F.when(F.col("status") == 429, 1)).alias("throttled"),
     )
 
 
-def start_fetch_windows(
-    responses_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, max_lateness: str | None = None
-):
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out_dir}/b={batch_id}")
+def start_fetch_windows(responses_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Keep the counts under ``out_dir`` current as responses arrive."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = f"{out_dir}/fetches/b={batch_id}"
+        fetches = batch.dropDuplicates(["url", "fetched_at"]).withColumn("day", F.to_date("fetched_at"))
+        fetches.write.mode("overwrite").partitionBy("day").parquet(folder)
+        known = spark.read.schema(FETCH_SCHEMA).parquet(f"{out_dir}/fetches").filter(F.col("b") <= batch_id)
+        new = known.filter(F.col("b") == batch_id)
+        hour = F.date_trunc("hour", "fetched_at").alias("hour")
+        days = [r["day"] for r in new.select("day").distinct().collect()]  # few, and each names one folder
+        touched = new.select("day", hour).distinct()
+        again = known.filter(F.col("day").isin(days)).withColumn("hour", hour).join(touched, ["day", "hour"], "left_semi")
+        counts = count_windows(again).withColumn("batch", F.lit(batch_id).cast("long"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/windows/b={batch_id}")
 
     writer = (
-        fetch_windows(responses_stream, max_lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_updates)
+        responses_stream.select("url", "fetched_at", "kind", "status")
+        .writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -65,10 +66,12 @@ def start_fetch_windows(
 
 
 def latest_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current count of every window: its row from the latest micro-batch that updated it."""
+    """The current count of every hour: its row from the latest micro-batch that touched it; none before the first."""
     try:
-        rows = spark.read.schema(WINDOW_SCHEMA).parquet(out_dir)
-    except Exception:
+        rows = spark.read.schema(WINDOW_SCHEMA).parquet(f"{out_dir}/windows")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], T.StructType(WINDOW_SCHEMA.fields[:-1]))
     latest = rows.groupBy("window_start", "kind").agg(
         F.max_by(F.struct("fetches", "ok", "throttled"), "batch").alias("v")
@@ -79,9 +82,9 @@ def latest_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_fetch_windows_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored responses through the monitor; final counts per hour and kind."""
     work = new_work_dir(spark, "fetch-windows")
-    q = start_fetch_windows(stream_responses(spark, base_dir), f"{work}/windows", f"{work}/checkpoint")
+    q = start_fetch_windows(stream_responses(spark, base_dir), f"{work}/counts", f"{work}/checkpoint")
     q.awaitTermination()
-    return latest_windows(spark, f"{work}/windows")
+    return latest_windows(spark, f"{work}/counts")
 
 
 FETCH_WINDOWS_SQL = """

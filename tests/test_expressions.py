@@ -82,3 +82,8 @@ def test_insert_if_absent(spark):
     assert sorted(tuple(r) for r in insert_if_absent(stored, incoming, ["id_artist"]).collect()) == [(7, "Ana"), (8, "Bo")]
     empty = spark.createDataFrame([], "id_artist long, name string")
     assert insert_if_absent(stored, empty, ["id_artist"]).count() == 1
+
+
+def test_a_duration_too_long_for_an_int_is_null(spark):
+    rows = spark.createDataFrame([("99999999:10",), ("9" * 30 + ":10",), ("3:20",)], "d string")
+    assert [r[0] for r in rows.select(E.duration_seconds("d")).collect()] == [None, None, 200]

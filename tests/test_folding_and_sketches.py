@@ -76,7 +76,7 @@ def _pairs_brute(rows, min_releases=2):
     return {k: v for k, v in counts.items() if v >= min_releases}
 
 
-def test_collaborator_pairs_heavy_releases_are_exact(spark):
+def test_collaborator_pairs_are_exact_on_large_releases(spark):
     import random
 
     rnd = random.Random(3)
@@ -87,6 +87,7 @@ def test_collaborator_pairs_heavy_releases_are_exact(spark):
             rows.add((artist, release))
     credits = spark.createDataFrame([(a, r, "Producer") for a, r in rows], "id_artist long, id_release long, role_name string")
     want = _pairs_brute(rows)
-    for heavy in (1000, 25, 4):
-        got = {(r.artist_a, r.artist_b): r.releases for r in A.collaborator_pairs(credits, heavy=heavy).collect()}
-        assert got == want, heavy
+    got = {(r.artist_a, r.artist_b): r.releases for r in A.collaborator_pairs(credits).collect()}
+    assert got == want
+    got = {(r.artist_a, r.artist_b): r.releases for r in A.collaborator_pairs(credits, min_releases=1).collect()}
+    assert got == _pairs_brute(rows, 1)

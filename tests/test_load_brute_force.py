@@ -28,6 +28,18 @@ def _artist(href):
     return int(seg) if DIGITS.match(seg) else 0
 
 
+def _before_place(name):
+    """A title without the words that say where it was found."""
+    end = name.find(" at ")
+    return name if end < 0 else name[:end]
+
+
+def _last_year(text):
+    """The last four digits in a row that make a year from 1000 to 3999."""
+    fours = (text[i : i + 4] for i in range(len(text) - 3, 0 - 1, -1))
+    return next(int(x) for x in fours if DIGITS.match(x) and len(x) == 4 and x[0] in "123")
+
+
 def _rating(text):
     if text is None or text == "--":
         return None
@@ -75,12 +87,12 @@ def expected(rows):
                 year = int(year.strip()) if year is not None else None
             except ValueError:
                 year = None
-            row = (pid, aid, title.split("-")[1].strip().split(" at ")[0], year, _rating(f["rating_text"]))
+            row = (pid, aid, _before_place(title.partition("-")[2].partition("-")[0].strip()), year, _rating(f["rating_text"]))
             masters.setdefault(pid, row)
         else:
             y = f["year_text"]
-            year = int(re.findall(r".*([1-3][0-9]{3})", y)[0]) if y is not None else None
-            name = _strip_quotes(title.split(" - ")[1].split(" at ")[0])
+            year = None if y is None else _last_year(y)
+            name = _strip_quotes(_before_place(title.partition(" - ")[2].partition(" - ")[0]))
             releases.setdefault(pid, (pid, aid, name, year, _rating(f["rating_text"])))
         n = min(len(f["track_hrefs"]), len(f["track_titles"]), len(f["track_durations"]))
         for i in range(n):
@@ -88,7 +100,8 @@ def expected(rows):
             if len(parts) < 3:
                 continue
             d = f["track_durations"][i]
-            length = None if d == "" else int(d.split(":")[0]) * 60 + int(d.split(":")[1])
+            minutes, seconds = map(int, d.split(":")[:2]) if d else (0, 0)
+            length = 60 * minutes + seconds if d else None
             name = f["track_titles"][i]
             tracks.setdefault(parts[2], (parts[2], aid, _strip_quotes(name) if kind == "release" else name, length))
         artists.setdefault(aid, (aid, _strip_quotes(f["artist_text"])))

@@ -170,3 +170,34 @@ def test_messy_master_row(spark):
     acc = _acc(spark, [(f"{BASE}/a/master/5", f"{BASE}/a/master/5", "master", 200, MESSY)])
     assert _rows(LD.new_rows("master", None, acc)) == [(5, 7, '"Live"', 1999, Decimal("3.50"))]
     assert _rows(LD.new_rows("master_genre", None, acc)) == [(5, "Rock & Roll")]
+
+
+def test_a_page_cut_inside_a_tag_parses_in_linear_time():
+    import time
+
+    start = time.time()
+    for tail in ('<a href="x" ' + "b " * 37_000, "<a '" + "c'" * 37_000, "<a " + '="' * 37_000):
+        page_fields("<title>A - B</title>" + tail, "release")
+    assert time.time() - start < 1
+
+
+def test_items_without_end_tags_keep_their_own_credits():
+    html = (
+        '<div id="credits"><div class="section_content"><ul>'
+        '<li><span>Guitar</span><a href="/artist/1-A">A</a><li><span>Bass</span><a href="/artist/2-B">B</a></ul></div></div>'
+    )
+    assert [(c["role"], [x["text"] for x in c["links"]]) for c in page_fields(html, "release")["credits"]] == [("Guitar", ["A"]), ("Bass", ["B"])]
+
+
+def test_version_rows_without_end_tags_are_all_found():
+    html = '<table><tr class="release"><td class="title"><a href="/release/1">x</a><td>y<tr class="release"><td class="title"><a href="/release/2">z</a></table>'
+    assert page_fields(html, "master")["version_hrefs"] == ["/release/1", "/release/2"]
+
+
+def test_only_the_first_next_page_element_counts():
+    assert page_fields('<a class="pagination_next">x</a><a class="pagination_next" href="/2">y</a>', "listing")["next_href"] is None
+
+
+def test_the_short_artist_link_counts_on_master_pages_only():
+    html = '<div id="profile_title"><span><a href="/artist/1-A">A</a></span></div>'
+    assert [page_fields(html, kind)["artist_found"] for kind in ("master", "release")] == [True, False]

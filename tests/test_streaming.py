@@ -88,16 +88,6 @@ def test_fetch_windows_match_sql_after_restart(spark, sf001, split_input, tmp_pa
     oracle.assert_same(M.latest_windows(spark, f"{work}/out"), oracle.duck(sf001), M.FETCH_WINDOWS_SQL)
 
 
-def test_fetch_windows_with_generous_watermark_match_sql(spark, sf001, split_input, tmp_path):
-    files_dir, names = split_input
-    in_dir = str(tmp_path / "in")
-    _stage(files_dir, names, os.path.join(in_dir, "responses.parquet"))
-    work = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"windows-wm-{uuid.uuid4().hex[:8]}")
-    q = M.start_fetch_windows(stream_responses(spark, in_dir, 1), f"{work}/out", f"{work}/ckpt", max_lateness="3650 days")
-    q.awaitTermination()
-    oracle.assert_same(M.latest_windows(spark, f"{work}/out"), oracle.duck(sf001), M.FETCH_WINDOWS_SQL)
-
-
 def test_crash_inside_a_micro_batch_then_restart(spark, sf001, split_input, tmp_path):
     files_dir, names = split_input
     in_dir = str(tmp_path / "in")
