@@ -157,7 +157,10 @@ def rule_verdicts(docs: DataFrame) -> DataFrame:
 def keep_by_rules(docs: DataFrame) -> DataFrame:
     """``docs`` without those that the rules reject; all columns stay."""
     rules = unused(docs, "_rules")
-    return with_measures(docs, rules).where(F.col(rules)["kept"]).drop(rules)
+    # Spark moves a filter below the steps that make its column and repeats them in it, many times over here. It leaves
+    # a column alone that a row number goes into.
+    kept = F.col(rules)["kept"] & (F.monotonically_increasing_id() >= 0)
+    return with_measures(docs, rules).withColumn(rules, kept).where(F.col(rules)).drop(rules)
 
 
 def document_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
