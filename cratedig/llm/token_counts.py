@@ -48,7 +48,7 @@ class TokenCounter:
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.normal = Sequence([NFC(), Lowercase()]).normalize_str
         self.specials = regex.compile("|".join(map(regex.escape, vocabulary.specials)))
-        self.fields = Parts(self._field)
+        self.fields, self.known = Parts(self._field), Parts(self._word)
 
     def _field(self, field: str) -> int:
         """Tokens of a text without white space. A special token's string counts as that token."""
@@ -56,11 +56,11 @@ class TokenCounter:
         return len(plain) - 1 + sum(self._plain(x) for x in plain if x)
 
     def _plain(self, text: str) -> int:
-        total = 0
-        for word in self.words(text.lower() if text.isascii() else self.normal(text)):
-            symbols = word if word.isascii() else word.encode().decode("latin-1")
-            total += self.transducer.run(symbols[:-1] + chr(ord(symbols[-1]) + 256))
-        return total
+        return sum(map(self.known.__getitem__, self.words(text.lower() if text.isascii() else self.normal(text))))
+
+    def _word(self, word: str) -> int:
+        symbols = word if word.isascii() else word.encode().decode("latin-1")
+        return self.transducer.run(symbols[:-1] + chr(ord(symbols[-1]) + 256))
 
     def chunk_map(self, chunk: str) -> ChunkMap:
         fields = _SPACE.split(chunk) if _SEPARATORS.search(chunk) else chunk.split()

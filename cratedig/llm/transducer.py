@@ -233,11 +233,15 @@ class Encoder:
         self.after_space = Parts(lambda part: self._words(" " + part))
 
     def _words(self, text: str) -> bytes:
-        out = []
-        for word in self.words(text):
-            symbols = word if word.isascii() else word.encode().decode("latin-1")
-            out.append(self.whole and self.ids.get(symbols) or self.transducer.run(symbols))
-        return b"".join(out)
+        words = self.words(text)
+        if len(words) == 1:
+            return self._word(text)
+        # a word before a mark has often been seen without it
+        return b"".join([self.after_space[w[1:]] if w[0] == " " and w[1:2].isalpha() else self._word(w) for w in words])
+
+    def _word(self, word: str) -> bytes:
+        symbols = word if word.isascii() else word.encode().decode("latin-1")
+        return self.whole and self.ids.get(symbols) or self.transducer.run(symbols)
 
     def _plain(self, text: str) -> bytes:
         if _SPACES.search(text):
