@@ -9,6 +9,7 @@ from cratedig.streaming import catalog_stream, monitors
 JOBS = {
     **{name: reports.report_query(name) for name in reports.REPORTS},
     "run_report": reports.run_report,
+    "reports_after_load": reports.reports_after_load,
     "top_styles": reports.top_styles_query,
     **{
         name: getattr(analytics, f"{name}_query")
@@ -29,6 +30,7 @@ JOBS = {
         for name in (
             "triage_responses", "route_pages", "next_page_links", "detail_links", "crawl_frontier",
             "crawl_depth_summary", "fetch_status_summary", "retry_queue", "changed_refetches", "redirect_map",
+            "crawl_plan",
         )
     },
     "page_raw_fields": load.page_raw_fields_query,
@@ -42,12 +44,15 @@ JOBS = {
         )
     },
     "load_catalog": load.load_catalog_query,
+    "load_quarantine": load.load_quarantine_query,
+    "export_catalog": load.export_catalog_query,
+    "entity_history": load.entity_history_query,
     "load_conflicts": load.load_conflicts_query,
     **{
         name: getattr(clustering, f"{name}_query")
         for name in (
             "year_bounds", "scale_features", "release_tags", "tag_vocabulary", "tag_vectors", "assemble_features",
-            "cluster_releases", "cluster_cost_by_k",
+            "cluster_releases", "cluster_profiles", "cluster_cost_by_k",
         )
     },
     "stream_catalog": catalog_stream.stream_catalog_query,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cratedig.functions import expressions as E
 from cratedig.operators import extract as X
 from cratedig.session import Materializer
-from cratedig.sources.catalog import scan_responses
+from cratedig.sources.catalog import scan_catalog, scan_responses
 
 BASE_URL = "https://records.example.test"
 
@@ -173,6 +173,64 @@ def crawl_depth_summary(frontier: DataFrame) -> DataFrame:
     )
 
 
+def version_links(acc: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """(src_url, url, 'release') for the versions that accepted master pages list."""
+    hrefs = acc.filter(F.col("kind") == "master").select(F.col("url").alias("src_url"), F.explode("version_hrefs").alias("href"))
+    known = hrefs.filter(E.digits_to_long(E.last_segment("href")).isNotNull())
+    return known.select("src_url", F.concat(F.lit(base_url), "href").alias("url"), F.lit("release").alias("kind")).distinct()
+
+
+def crawl_plan(responses: DataFrame, masters: DataFrame, releases: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """Every known URL that still has no final answer (200 or 404), with what a scheduler ranks it by.
+
+    URLs are known from responses and from the links of listing and master pages. ``attempts`` counts a URL's fetches,
+    ``linked_from`` the pages that link to it; ``in_catalog`` tells whether its master or release is stored already.
+    """
+    pages = Materializer(responses.sparkSession, "plan")(X.parse_pages(responses.filter(F.col("kind").isin("listing", "master")), dedupe=False))
+    listings = pages.filter(F.col("kind") == "listing")
+    links = (
+        next_page_links(listings, base_url)
+        .unionByName(detail_links(listings, base_url))
+        .unionByName(version_links(X.accepted(X.detail_pages(pages)), base_url))
+    )
+    linked = links.groupBy("url").agg(F.min("kind").alias("link_kind"), F.count_distinct("src_url").alias("linked_from"))
+    fetched = (
+        distinct_responses(responses, "kind", "status")
+        .filter(F.col("url").isNotNull())
+        .groupBy("url")
+        .agg(
+            F.min("kind").alias("kind"),
+            F.count(F.lit(1)).alias("attempts"),
+            F.coalesce(F.bool_or(F.col("status").isin(200, 404)), F.lit(False)).alias("answered"),
+        )
+    )
+    open_urls = (
+        fetched.join(linked, "url", "full_outer")
+        .filter(~F.coalesce("answered", F.lit(False)))
+        .select(
+            "url",
+            F.coalesce("kind", "link_kind").alias("kind"),
+            F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+            F.coalesce("linked_from", F.lit(0)).cast("bigint").alias("linked_from"),
+            E.digits_to_long(E.last_segment("url")).alias("id"),
+        )
+    )
+    stored = (
+        masters.select(F.lit("master").alias("kind"), F.col("id_master").alias("id"))
+        .unionByName(releases.select(F.lit("release").alias("kind"), F.col("id_release").alias("id")))
+        .distinct()
+        .withColumn("in_catalog", F.lit(True))
+    )
+    return open_urls.join(stored, ["kind", "id"], "left").select(
+        "url", "kind", "attempts", "linked_from", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")
+    )
+
+
+def crawl_plan_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The URLs to fetch next, from the stored responses and catalog."""
+    return crawl_plan(scan_responses(spark, base_dir), scan_catalog(spark, base_dir, "masters"), scan_catalog(spark, base_dir, "releases"))
+
+
 def fetch_status_summary(responses: DataFrame) -> DataFrame:
     """Distinct fetches and distinct URLs per page kind and HTTP status."""
     d = distinct_responses(responses, "kind", "status")

@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,8 +178,12 @@ load_credits_query = load_table_query("credit")
 
 
 def rejected_pages_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Detail pages extraction cannot use, with the first reason (they add no catalog rows)."""
-    return X.rejected(X.detail_pages(X.parse_pages(scan_responses(spark, base_dir))))
+    """Detail pages extraction cannot use, with the first reason (they add no catalog rows).
+
+    They are written to a quarantine table of this run, which is what comes back.
+    """
+    rejected = X.rejected(X.detail_pages(X.parse_pages(scan_responses(spark, base_dir))))
+    return Materializer(spark, "quarantine")(rejected)
 
 
 def page_raw_fields_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -396,6 +400,20 @@ def load_catalog_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_catalog(spark, base_dir, new_work_dir(spark, "catalog"))
 
 
+def load_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantine table of a catalog that took the stored responses in two successive loads.
+
+    URLs are dealt to the loads by hash. A fetch rejected in several loads is kept once.
+    """
+    catalog_dir = new_work_dir(spark, "catalog")
+    stored = stored_tables(spark, base_dir)
+    responses = scan_responses(spark, base_dir)
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+    for part in range(2):
+        load_batch(spark, responses.filter(half == part), stored, catalog_dir, f"part-{part}")
+    return rejected_table(spark, catalog_dir).drop("batch")
+
+
 # Side tables kept per batch next to the catalog tables: (folder, schema).
 TRIAGE_SCHEMA = T.StructType(
     [
@@ -503,3 +521,64 @@ def export_catalog(
         scan_responses(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/responses.parquet")
         written.append("responses")
     return written
+
+
+def snapshot_catalog(spark: SparkSession, base_dir: str, catalog_dir: str, out_dir: str) -> DataFrame:
+    """Write all fifteen catalog tables in full to ``<out_dir>/<table>``; returns each one's rows and different rows.
+
+    A table holds its stored rows, repeats included, plus those of the committed load batches. One that has neither is
+    written empty, with its declared columns.
+    """
+    batches = committed_batches(spark, catalog_dir)
+    stored = stored_tables(spark, base_dir)
+    sizes = []
+    for table, (schema, _keys, _stored) in schemas.CATALOG.items():
+        rows = catalog_table(spark, catalog_dir, table, stored[table], batches)
+        if rows is None:
+            rows = spark.createDataFrame([], schema)
+        path = f"{out_dir.rstrip('/')}/{table}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(path)
+        different = spark.read.schema(schema).parquet(path).groupBy(*schema.names).agg(F.count(F.lit(1)).alias("repeats"))
+        total = F.coalesce(F.sum("repeats"), F.lit(0)).cast("bigint")
+        sizes.append(different.agg(total.alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def export_catalog_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the stored responses, write the whole catalog as a snapshot, and report its tables' sizes."""
+    catalog_dir = new_work_dir(spark, "catalog")
+    load_catalog(spark, base_dir, catalog_dir)
+    return snapshot_catalog(spark, base_dir, catalog_dir, new_work_dir(spark, "snapshot"))
+
+
+def entity_history(acc: DataFrame) -> DataFrame:
+    """Periods in which a master's or release's artist, name, year and rating stayed the same, from fetch to fetch.
+
+    ``acc`` holds accepted pages. Of an entity's fetches at one time, that of the smallest ``final_url``, then ``url``,
+    counts. Values that come back after a change begin a new period; the last period has no end.
+    """
+    # the row functions pass final_url through, so both parts of the order can travel in it
+    ordered = acc.withColumn("final_url", F.struct("final_url", "url"))
+    values = ["id_artist", "name", "year", "rating"]
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            X.INCOMING[kind](ordered).select(F.lit(kind).alias("kind"), F.col(f"id_{kind}").alias("id"), "fetched_at", "final_url", F.struct(*values).alias("v"))
+            for kind in ("master", "release")
+        ],
+    )
+    entity = ["kind", "id"]
+    fetches = rows.groupBy(*entity, "fetched_at").agg(F.min_by("v", "final_url").alias("v"))
+    in_time = Window.partitionBy(*entity).orderBy("fetched_at")
+    changed = (~F.col("v").eqNullSafe(F.lag("v").over(in_time))).cast("int")
+    numbered = fetches.withColumn("changed", changed).withColumn("period", F.sum("changed").over(in_time))
+    periods = numbered.groupBy(*entity, "period").agg(
+        F.min("fetched_at").alias("valid_from"), F.min_by("v", "fetched_at").alias("v"), F.count(F.lit(1)).alias("fetches")
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy(*entity).orderBy("period"))
+    return periods.select(*entity, "valid_from", ends.alias("valid_to"), "v.*", "fetches")
+
+
+def entity_history_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the stored pages' masters and releases changed over time."""
+    return entity_history(accepted_pages(pages_for(scan_responses(spark, base_dir), ["master", "release"])))

@@ -8,11 +8,16 @@ except where the report is a top-k by definition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratedig import schemas
 from cratedig.functions import expressions as E
-from cratedig.sources.catalog import Catalog
+from cratedig.operators import load
+from cratedig.session import new_work_dir
+from cratedig.sources.catalog import Catalog, scan_catalog, scan_responses
 
 
 def decade_distribution(masters: DataFrame) -> DataFrame:
@@ -100,9 +105,23 @@ def run_report(spark: SparkSession, base_dir: str, report: str = DEFAULT_REPORT)
     """Run one named report over the stored catalog as (label, value) pairs."""
     if report not in REPORTS:
         raise ValueError(f"unknown report {report!r}; choose one of {sorted(REPORTS)}")
-    df = REPORTS[report](Catalog(spark, base_dir))
-    label, value = df.columns
-    return df.select(F.col(label).cast("string").alias("label"), F.col(value).cast("decimal(38,2)").alias("value"))
+    return _labelled(REPORTS[report](Catalog(spark, base_dir)))
+
+
+def _labelled(report: DataFrame) -> DataFrame:
+    label, value = report.columns
+    return report.select(F.col(label).cast("string").alias("label"), F.col(value).cast("decimal(38,2)").alias("value"))
+
+
+def reports_after_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All reports, one below the other, over the catalog as it is after loading the stored responses."""
+    catalog_dir = new_work_dir(spark, "catalog")
+    tables = ["master", "master_genre", "composition"]
+    stored = {t: scan_catalog(spark, base_dir, schemas.CATALOG[t][2]) for t in tables}
+    load.load_batch(spark, scan_responses(spark, base_dir), stored, catalog_dir, "all", tables)
+    loaded = load.LoadedCatalog(spark, base_dir, catalog_dir)
+    parts = [_labelled(report(loaded)).select(F.lit(name).alias("report"), "*") for name, report in REPORTS.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def report_query(name: str):
