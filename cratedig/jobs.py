@@ -53,6 +53,7 @@ JOBS = {
         for name in (
             "year_bounds", "scale_features", "release_tags", "tag_vocabulary", "tag_vectors", "assemble_features",
             "cluster_releases", "cluster_profiles", "cluster_cost_by_k",
+            "assign_new_releases",
         )
     },
     "stream_catalog": catalog_stream.stream_catalog_query,

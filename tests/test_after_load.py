@@ -106,3 +106,17 @@ def test_profiles_count_tags_once_per_release(spark):
     clusters = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "id_release long, cluster int")
     rows = clustering.cluster_profiles(catalog, clusters.withColumn("distance", F.lit(0.0))).collect()
     assert {tuple(r) for r in rows} == {(0, 3, 1985.0, 3.0, "Jazz", "a"), (1, 1, None, None, None, None)}
+
+
+def test_new_releases_join_the_nearest_saved_center(spark, tmp_path):
+    def catalog(rows, genres):
+        releases = spark.createDataFrame([(i, 0, None, year, None) for i, year in rows], schemas.RELEASE)
+        return SimpleNamespace(releases=releases, release_genres=spark.createDataFrame(genres, schemas.RELEASE_GENRE))
+
+    features, path = ("year", "genre"), str(tmp_path / "model")
+    stored = catalog([(1, 1900), (2, 1910), (3, 1990), (4, 2000)], [(1, "Folk"), (2, "Folk"), (3, "Rock"), (4, "Rock")])
+    known = {r.id_release: r.cluster for r in clustering.fit_and_save(stored, 2, features, path).collect()}
+    assert known[1] == known[2] != known[3] == known[4]
+    new = catalog([(5, 2015), (6, 1905), (7, 1905)], [(5, "Rock"), (5, "Unheard"), (6, "Folk")])
+    placed = {r.id_release: (r.cluster, round(r.distance, 6)) for r in clustering.place_releases(new, features, path).collect()}
+    assert placed == {5: (known[3], 0.2), 6: (known[1], 0.0)}
