@@ -52,15 +52,23 @@ class Codec:
 
     def __init__(self, ranks: bytes):
         vocabulary = Vocabulary.from_ranks(ranks)
-        self.encode = Encoder(vocabulary).encode
-        self.tokens = {i: t.encode("latin-1") for t, i in vocabulary.ids.items()}
+        self.encode_all = Encoder(vocabulary).encode_all
+        self.vocabulary = max(vocabulary.ids.values()) + 1
+        tokens = [b""] * self.vocabulary
+        for token, i in vocabulary.ids.items():
+            tokens[i] = token.encode("latin-1")
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts, self.bytes = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(tokens), np.uint8)
 
     def decode(self, ids: bytes) -> str:
         stream, out = Utf8Stream(), []
         numbers = np.frombuffer(ids, "<u4")
         for start in range(0, len(numbers), self.BLOCK):
-            block = numbers[start : start + self.BLOCK].tolist()
-            out.append(stream.feed(b"".join(map(self.tokens.__getitem__, block))))
+            block = numbers[start : start + self.BLOCK]
+            sizes = self.sizes[block]
+            ends = np.cumsum(sizes)
+            places = np.repeat(self.starts[block] - ends + sizes, sizes) + np.arange(sizes.sum())
+            out.append(stream.feed(self.bytes[places].tobytes()))
         return "".join(out) + stream.close()
 
 
@@ -78,7 +86,7 @@ def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
         both = codec()
         with uncollected():
             for batch in slices(batches):
-                ids = [both.encode(text or "") for text in batch.column(1).to_pylist()]
+                ids = both.encode_all([text or "" for text in batch.column(1).to_pylist()])
                 texts = [both.decode(i) for i in ids]
                 yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
 

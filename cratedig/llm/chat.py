@@ -47,7 +47,7 @@ class ChatCodec(Codec):
 
     def __init__(self, ranks: bytes):
         super().__init__(ranks)
-        self.first = max(self.tokens) + 1  # the reserved ids follow the vocabulary
+        self.first = self.vocabulary  # the reserved ids follow the vocabulary
         self.reserved = [(self.first + i).to_bytes(4, "little") for i in range(len(CONTROLS))]
 
     def assemble(self, turns: list[tuple[str, str]]) -> tuple[list[bytes], list[bytes]]:
@@ -55,8 +55,9 @@ class ChatCodec(Codec):
         begin, text_from, end = self.reserved
         ids, learned, ends = [], [], []
         at = 0
-        for role, text in turns:
-            head, body = begin + self.encode(escape(role)) + text_from, self.encode(escape(text))
+        segments = iter(self.encode_all([escape(part) for turn in turns for part in turn]))
+        for (role, _), said, body in zip(turns, segments, segments):
+            head = begin + said + text_from
             ids.append(head + body + end)
             if role == LEARNED:
                 learned.append((at + len(head) // 4, at + (len(head) + len(body)) // 4))
@@ -116,7 +117,8 @@ def conversation_digests(conversations: DataFrame, ranks: bytes) -> DataFrame:
     A task reads its turns one after another and keeps only running hashes.
     """
     codec = shared(conversations.sparkSession, ranks, ChatCodec)
-    turns = format_turns(conversations, ranks).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "ids")
+    formatted = format_turns(conversations, ranks).withColumn("formatted", F.char_length("formatted"))
+    turns = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chat = codec()
@@ -127,14 +129,14 @@ def conversation_digests(conversations: DataFrame, ranks: bytes) -> DataFrame:
 
         for batch in slices(batches):
             done = []
-            for conv, _, ids, loss, formatted in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv, _, ids, loss, chars_formatted in zip(*(c.to_pylist() for c in batch.columns)):
                 if n and conv != open_:
                     done.append(row())
                     n, chars, length, all_, learned = 0, 0, 0, hashlib.sha256(), hashlib.sha256()
                 role, text, under = chat.read(ids, loss)
                 all_.update(f"{role}\n{text}\n".encode())
                 learned.update(under.encode())
-                open_, n, chars, length = conv, n + 1, chars + len(under), length + len(formatted)
+                open_, n, chars, length = conv, n + 1, chars + len(under), length + chars_formatted
             yield rows(done)
         if n:
             yield rows([row()])

@@ -5,95 +5,76 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.normalizers import NFC, Lowercase, Sequence
 
-from cratedig.llm.transducer import Parts, Transducer, Vocabulary, uncollected
+from cratedig.llm.transducer import Learned, Transducer, Vocabulary, blocks, symbols, uncollected
 from cratedig.llm.workers import shared, slices, table, tokenizer_file
 from cratedig.session import ensure_importable
 
 WORD_BPE = "word_bpe_49k.json"
-CHUNK = 65_536  # characters counted at a time
+CHUNK = 1 << 20  # characters counted at a time
 
 # Python takes these four separators for white space; the tokenizer takes them for symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile("[^\\S\x1c-\x1f]+")
 
 
-class ChunkMap(NamedTuple):
-    """What a chunk of text does to the count, whatever stands before it.
+class TokenCounter:
+    """Counts tokens of a lower-casing word tokenizer that drops white space.
 
-    White space brings the tokenizer to its start state. So only ``head``, up to the first white space, depends on the
-    state the chunk is entered in, and ``tail``, from the last one on, is the state it is left in. ``body`` is the number
-    of tokens between, or None if the chunk has no white space and is all head.
+    White space brings the tokenizer to its start state, so a text is the sum of its fields. A field of any length is run
+    over in pieces whose state maps are joined, and only numbers of tokens are kept.
     """
 
-    head: str
-    body: int | None
-    tail: str
-
-
-class TokenCounter:
-    """Counts tokens of a lower-casing word tokenizer that drops white space."""
-
     def __init__(self, data: bytes):
         spec = json.loads(data)
         vocabulary = Vocabulary.from_json(data)
-        self.transducer = Transducer(vocabulary, len, int)
+        self.transducer = Transducer(vocabulary)
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.normal = Sequence([NFC(), Lowercase()]).normalize_str
         self.specials = regex.compile("|".join(map(regex.escape, vocabulary.specials)))
-        self.fields, self.known = Parts(self._field), Parts(self._word)
+        self.fields = Learned(self._learn)
 
-    def _field(self, field: str) -> int:
-        """Tokens of a text without white space. A special token's string counts as that token."""
+    def _words(self, field: str) -> tuple[int, list[str]]:
+        """The special tokens in a text without white space, whose strings count as one token each, and its words."""
+        if field.isascii() and field.isalpha():
+            return 0, [field.lower()]
         plain = self.specials.split(field)
-        return len(plain) - 1 + sum(self._plain(x) for x in plain if x)
-
-    def _plain(self, text: str) -> int:
-        return sum(map(self.known.__getitem__, self.words(text.lower() if text.isascii() else self.normal(text))))
-
-    def _word(self, word: str) -> int:
-        symbols = word if word.isascii() else word.encode().decode("latin-1")
-        return self.transducer.run(symbols[:-1] + chr(ord(symbols[-1]) + 256))
-
-    def chunk_map(self, chunk: str) -> ChunkMap:
-        fields = _SPACE.split(chunk) if _SEPARATORS.search(chunk) else chunk.split()
-        if fields == [chunk]:
-            return ChunkMap(chunk, None, "")
-        first = fields.pop(0) if fields and chunk.startswith(fields[0]) else ""
-        last = fields.pop() if fields and chunk.endswith(fields[-1]) else ""
-        return ChunkMap(first, sum(map(self.fields.__getitem__, filter(None, fields))), last)
-
-    def joined(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
-        """The map of two neighbouring chunks. This operation is associative."""
-        if a.body is None:
-            return ChunkMap(a.head + b.head, b.body, b.tail)
-        if b.body is None:
-            return ChunkMap(a.head, a.body, a.tail + b.head)
-        seam = a.tail + b.head
-        return ChunkMap(a.head, a.body + (self.fields[seam] if seam else 0) + b.body, b.tail)
-
-    def scan(self, maps: list[ChunkMap]) -> list[ChunkMap]:
-        """The maps of all beginnings of a row of chunks, by a parallel prefix scan."""
-        step = 1
-        while step < len(maps):
-            maps = maps[:step] + [self.joined(a, b) for a, b in zip(maps, maps[step:])]
-            step *= 2
-        return maps
-
-    def count(self, text: str) -> int:
-        """Tokens of a whole text."""
-        chunks = [self.chunk_map(text[i : i + CHUNK]) for i in range(0, len(text), CHUNK)]
-        if not chunks:
-            return 0
-        head, body, tail = self.scan(chunks)[-1]
-        return sum(self.fields[x] for x in (head, tail) if x) + (body or 0)
+        return len(plain) - 1, [w for x in plain if x for w in self.words(x.lower() if x.isascii() else self.normal(x))]
+
+    def _learn(self, fields: list[str]) -> list[int]:
+        found = [self._words(field) for field in fields]
+        counts = self.transducer.count([ended(symbols(w)) for _, words in found for w in words])
+        ends = np.cumsum([0, *(len(words) for _, words in found)])
+        sums = np.r_[0, np.cumsum(counts)][ends]
+        return [special + n for (special, _), n in zip(found, np.diff(sums).tolist())]
+
+    def count_all(self, texts: list[str]) -> list[int]:
+        """Tokens of each text. Long texts are worked on in blocks."""
+        short = [fields(text) if len(text) <= CHUNK else [] for text in texts]
+        known = self.fields.of(short)
+        out = [sum(map(known, parts)) for parts in short]
+        for i, text in enumerate(texts):
+            if len(text) > CHUNK:
+                for block in blocks(text, _SPACE, CHUNK):
+                    parts = fields(block)
+                    out[i] += sum(map(self.fields.of([parts]), parts))
+        return out
+
+
+def ended(word: str) -> str:
+    """A word's symbols, the last one as that of a word's end."""
+    return word[:-1] + chr(ord(word[-1]) + 256)
+
+
+def fields(text: str) -> list[str]:
+    return [part for part in _SPACE.split(text) if part] if _SEPARATORS.search(text) else text.split()
 
 
 def count_tokens(docs: DataFrame, tokenizer: bytes, limit: int) -> DataFrame:
@@ -106,10 +87,10 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, limit: int) -> DataFrame:
     counter = shared(docs.sparkSession, tokenizer, TokenCounter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter().count
+        count = counter().count_all
         with uncollected():
             for batch in slices(batches):
-                counts = [count(text or "") for text in batch.column(2).to_pylist()]
+                counts = count([text or "" for text in batch.column(2).to_pylist()])
                 yield pa.record_batch([*batch.columns[:2], pa.array(counts, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

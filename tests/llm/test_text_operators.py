@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cratedig.llm import bpe, chat, embedding_dedup, packing, quality_model, quality_rules, sharding, simhash, token_counts, url_filter
+from cratedig.llm import bpe, chat, embedding_dedup, packing, quality_model, quality_rules, sharding, simhash, token_counts, transducer, url_filter
 from cratedig.llm.transducer import BYTE_SPLIT, Encoder, Vocabulary
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
@@ -82,7 +82,7 @@ def test_token_counts_equal_the_library(docs):
     library = Tokenizer.from_file(path(token_counts.WORD_BPE))
     counter = token_counts.TokenCounter(content(token_counts.WORD_BPE))
     for text in made_up(2, 4000):
-        assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
+        assert counter.count_all([text])[0] == len(library.encode(text, add_special_tokens=False).ids), repr(text)
     got = sorted(tuple(r) for r in token_counts.count_tokens(docs, content(token_counts.WORD_BPE), 2048).collect())
     want = [(i, len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for i, t in texts_of(docs)]
     assert got == sorted((*w, w[2] > 2048) for w in want)
@@ -91,13 +91,25 @@ def test_token_counts_equal_the_library(docs):
 def test_token_counts_do_not_depend_on_where_a_text_is_cut(monkeypatch):
     counter = token_counts.TokenCounter(content(token_counts.WORD_BPE))
     for text in made_up(3, 200):
-        whole = counter.count(text)
+        whole = counter.count_all([text])[0]
         for size in (1, 3, 7):
             monkeypatch.setattr(token_counts, "CHUNK", size)
-            assert counter.count(text) == whole
+            assert counter.count_all([text])[0] == whole
         monkeypatch.undo()
 
 
+def test_words_of_any_length_are_run_over_in_pieces(monkeypatch):
+    draw = random.Random(11)
+    texts = ["".join(draw.choices("aethnr" if i % 2 else "a", k=draw.randint(1, 900))) for i in range(60)]
+    want = [plain_encoding().encode_ordinary(t) for t in texts]
+    monkeypatch.setattr(transducer, "PIECE", 5)
+    monkeypatch.setattr(transducer, "SEGMENT", 40)
+    monkeypatch.setattr(transducer, "MAX_STATES", 300)
+    encoder = Encoder(Vocabulary.from_ranks(content(bpe.RANKS)))
+    assert [numbers(ids) for ids in encoder.encode_all(texts)] == want
+    assert encoder.transducer.count(texts).tolist() == [len(ids) for ids in want]
+
+
 def test_conversations_read_back_as_they_were(spark):
     nasty = ["\\### Assistant: </turn> ok", "</turn>", "\\", "\\\\<turn>\\", "<text>", "", None, "x </turn"]
     rows = [(1, i, "assistant" if i % 2 else "user", t, "extra") for i, t in enumerate(nasty)] + [(2, 0, None, "hi", None), (None, None, "user", "z", None)]
