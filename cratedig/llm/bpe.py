@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.llm.transducer import Encoder, Vocabulary, uncollected
-from cratedig.llm.workers import shared, slices, table, tokenizer_file
+from cratedig.llm.workers import shared, slices, stretches, table, tokenizer_file
 from cratedig.session import ensure_importable
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -65,10 +65,7 @@ class Codec:
         numbers = np.frombuffer(ids, "<u4")
         for start in range(0, len(numbers), self.BLOCK):
             block = numbers[start : start + self.BLOCK]
-            sizes = self.sizes[block]
-            ends = np.cumsum(sizes)
-            places = np.repeat(self.starts[block] - ends + sizes, sizes) + np.arange(sizes.sum())
-            out.append(stream.feed(self.bytes[places].tobytes()))
+            out.append(stream.feed(self.bytes[stretches(self.starts[block], self.sizes[block])].tobytes()))
         return "".join(out) + stream.close()
 
 

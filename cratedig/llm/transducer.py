@@ -27,6 +27,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import regex
 
+from cratedig.llm.workers import stretches
+
 BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_END = "</w>"
 
@@ -370,7 +372,7 @@ class Transducer:
     def _said(self, out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of outputs in a row, and how many each has."""
         sizes = self.starts[out + 1] - self.starts[out]
-        return self.tokens[np.repeat(self.starts[out] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+        return self.tokens[stretches(self.starts[out], sizes)], sizes
 
     def run(self, words: list[str]) -> list[bytes]:
         """The token ids of each word, as little-endian unsigned 32-bit integers."""
