@@ -68,78 +68,52 @@ def seed_urls(responses: DataFrame) -> DataFrame:
     return responses.filter((F.col("kind") == "listing") & (page == "1")).select("url").distinct()
 
 
-def listing_depths(seeds: DataFrame, edges: DataFrame, keep=None) -> DataFrame:
-    """Fewest listing-to-listing edges from any seed to every reachable listing URL.
-
-    Pointer doubling instead of one round per hop, so a pagination chain of n
-    pages takes about 2*log2(n) rounds:
-
-    1. ``jump[k]`` holds the pairs (src, dst) joined by a walk of exactly 2^k edges;
-       ``jump[k+1]`` is ``jump[k]`` joined with itself.
-    2. A token (url, index) stands for the walk positions index .. index + 2^k - 1
-       starting at ``url``. Starting from the seeds at index 0 with the largest k,
-       each level splits every token into its first half (same url) and its second
-       half (every ``jump[k-1]`` successor, index + 2^(k-1)). Of the tokens that land
-       on one url at one level only the smallest index matters, so each level keeps
-       at most one token per url, and cycles need no special care.
-
-    After the last split every token covers one position, and its index is the
-    length of the shortest walk from a seed, i.e. the BFS depth. ``keep`` writes
-    each level to the shared checkpoint folder, which keeps plans short.
-    """
-    keep = keep or Materializer(edges.sparkSession, "frontier")
-    edges = keep(edges.select("src", "dst").distinct())
-    nodes = edges.select(F.col("src").alias("url")).union(edges.select(F.col("dst").alias("url")))
-    n = nodes.union(seeds.select("url")).distinct().count()
-    levels = max(1, int(n).bit_length())
-    jumps = [edges]
-    for _ in range(1, levels):
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
-        nxt = a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-        jumps.append(keep(nxt.distinct()))
-    tokens = seeds.select("url", F.lit(0).cast("long").alias("idx"))
-    for k in range(levels - 1, -1, -1):
-        step = tokens.join(jumps[k], tokens.url == jumps[k].src).select(
-            F.col("dst").alias("url"), (F.col("idx") + F.lit(1 << k)).alias("idx")
-        )
-        tokens = keep(tokens.unionByName(step).groupBy("url").agg(F.min("idx").alias("idx")))
-    return tokens.select("url", F.col("idx").cast("int").alias("depth"))
+def listing_depths(seeds: DataFrame, edges: DataFrame, keep: Materializer | None = None) -> DataFrame:
+    """Fewest links from any seed to every reachable URL, as (url, depth).
 
+    Whoever reaches a page that only one other links to comes from there, so its depth follows from that page's. Such
+    pages form trees and chains below the others: seeds, and pages with two or more links to them. Each finds the page it
+    hangs from, and the way to it, by pointer doubling, which takes a round for each doubling of the longest chain. Links
+    to the other pages become weighted links between them, and shortest paths are searched over what is left. Rings that
+    nothing else links to are never resolved and can't be reached.
 
-def bfs_depths(seeds: DataFrame, edges: DataFrame, keep=None) -> DataFrame:
-    """Fewest edges from any seed, one round per hop: join the newest frontier with
-    the edges and keep what was not visited. Exact for any graph; used when the
-    listing graph branches, where doubling's walk tables could grow quadratically."""
+    ``keep`` writes each round to the shared checkpoint folder, which keeps plans short.
+    """
     keep = keep or Materializer(edges.sparkSession, "frontier")
-    edges = keep(edges.select("src", "dst").distinct())
-    visited = keep(seeds.select("url", F.lit(0).alias("depth")))
-    frontier, depth = visited, 0
-    while True:
-        step = keep(
-            frontier.join(edges, frontier.url == edges.src)
-            .select(F.col("dst").alias("url"))
-            .distinct()
-            .join(visited.select("url"), "url", "left_anti")
+    edges = keep(edges.where("src <> dst").select("src", "dst").distinct())
+    starts = seeds.select("url").distinct()
+    single = edges.groupBy(F.col("dst").alias("url")).agg(F.count(F.lit(1)).alias("n"), F.min("src").alias("top")).where("n = 1")
+    hanging = keep(single.join(starts, "url", "left_anti").select("url", "top", F.lit(1).cast("long").alias("way"), F.lit(True).alias("open")))
+    for _ in range(hanging.count().bit_length() + 1):
+        above = hanging.select(F.col("url").alias("top"), F.col("top").alias("next"), F.col("way").alias("more"))
+        hanging = keep(
+            hanging.join(above, "top", "left").select(
+                "url", F.coalesce("next", "top").alias("top"), (F.col("way") + F.coalesce("more", F.lit(0))).alias("way"), F.col("next").isNotNull().alias("open")
+            )
         )
-        if step.isEmpty():
-            return visited
-        depth += 1
-        frontier = step.select("url", F.lit(depth).alias("depth"))
-        visited = keep(visited.unionByName(frontier))
-
+        if hanging.where("open").isEmpty():
+            break
+    hanging = hanging.where("NOT open").drop("open")
 
-def reachable_depths(seeds: DataFrame, edges: DataFrame, keep=None) -> DataFrame:
-    """BFS depths by pointer doubling when every URL has at most one next link, else by rounds."""
-    widest = edges.select("src", "dst").distinct().groupBy("src").count().agg(F.max("count")).first()[0]
-    if widest is None or widest <= 1:
-        return listing_depths(seeds, edges, keep)
-    return bfs_depths(seeds, edges, keep)
+    joints = edges.join(single.select(F.col("url").alias("dst")).join(starts.withColumnRenamed("url", "dst"), "dst", "left_anti"), "dst", "left_anti")
+    links = joints.join(hanging.withColumnRenamed("url", "src"), "src", "left").select(
+        F.coalesce("top", "src").alias("url"), "dst", (F.coalesce("way", F.lit(0)) + 1).alias("weight")
+    )
+    links = keep(links.groupBy("url", "dst").agg(F.min("weight").alias("weight")))
+    depths = nearer = keep(starts.withColumn("depth", F.lit(0).cast("long")))
+    while not nearer.isEmpty():
+        reached = nearer.join(links, "url").groupBy(F.col("dst").alias("url")).agg(F.min(F.col("depth") + F.col("weight")).alias("depth"))
+        before = depths.withColumnRenamed("depth", "before")
+        nearer = keep(reached.join(before, "url", "left").where("before IS NULL OR depth < before").drop("before"))
+        depths = keep(depths.join(nearer.select("url"), "url", "left_anti").unionByName(nearer))
+    below = hanging.join(depths.withColumnRenamed("url", "top"), "top").select("url", (F.col("depth") + F.col("way")).alias("depth"))
+    return depths.unionByName(below).select("url", F.col("depth").cast("int"))
 
 
 def crawl_frontier(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """Every URL reachable from the seed listings, with its depth and whether it still needs fetching.
 
-    Listing depths come from ``reachable_depths`` over the next-page edges of
+    Listing depths come from ``listing_depths`` over the next-page edges of
     status-200 listing fetches; detail links are joined once at the end, since
     detail pages have no outgoing edges.
     """
@@ -147,7 +121,7 @@ def crawl_frontier(responses: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     listings = keep(listing_pages(responses).select("url", "next_href", "card_hrefs"))
     edges = next_page_links(listings, base_url).select(F.col("src_url").alias("src"), F.col("url").alias("dst"))
     details = keep(detail_links(listings, base_url))
-    visited = keep(reachable_depths(seed_urls(responses), edges, keep))
+    visited = keep(listing_depths(seed_urls(responses), edges, keep))
 
     listing_rows = visited.select("url", F.lit("listing").alias("kind"), "depth")
     reached = (

@@ -73,13 +73,25 @@ def test_random_graphs_match_bfs(spark, fanout):
         assert got == want
 
 
-def test_both_depth_methods_agree(spark):
-    rows = [(f"u{i}", f"u{i + 1}") for i in range(40)] + [("u40", "u3"), ("v1", "v2")]
-    edges = spark.createDataFrame(rows, "src string, dst string")
-    seeds = spark.createDataFrame([("u0",), ("v1",)], "url string")
-    a = {r.url: r.depth for r in C.listing_depths(seeds, edges).collect()}
-    b = {r.url: r.depth for r in C.bfs_depths(seeds, edges).collect()}
-    assert a == b and a["u40"] == 40 and a["v2"] == 1
+def test_chains_rings_and_shortcuts(spark):
+    adj = {f"u{i}": [f"u{i + 1}"] for i in range(60)}
+    adj |= {"u60": ["u3"], "u5": ["u6", "u40"], "v1": ["v2"], "r1": ["r2"], "r2": ["r1"], "u7": ["u7", "w1", "w2"], "w2": ["w1"]}
+    edges = spark.createDataFrame([(a, b) for a, all_ in adj.items() for b in all_] * 2, "src string, dst string")
+    seeds = spark.createDataFrame([("u0",), ("v1",), ("u0",), ("alone",)], "url string")
+    got = C.listing_depths(seeds, edges).collect()
+    assert sorted(map(tuple, got)) == sorted(bfs(["u0", "v1", "alone"], adj).items())
+
+
+def test_one_more_link_adds_few_rounds(spark):
+    from cratedig.session import Materializer
+
+    written = []
+    for extra in ([], [("u5", "u40")]):
+        keep = Materializer(spark, "rounds")
+        edges = spark.createDataFrame([(f"u{i}", f"u{i + 1}") for i in range(60)] + extra, "src string, dst string")
+        C.listing_depths(spark.createDataFrame([("u0",)], "url string"), edges, keep)
+        written.append(keep.n)
+    assert written[1] <= written[0] + 6 < 25
 
 
 def test_frontier_on_stored_responses_matches_bfs(spark, sf001):
