@@ -32,7 +32,7 @@ def last_segment(url: Column | str) -> Column:
 def digits_to_long(s: Column | str) -> Column:
     """The text as a number when it is all ASCII digits, else NULL."""
     s = _c(s)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def entity_id(url: Column | str) -> Column:
@@ -91,7 +91,7 @@ def rating(text: Column | str) -> Column:
     return F.nullif(_c(text), F.lit("--")).try_cast("decimal(3,2)")
 
 
-DURATION_PATTERN = "^[0-9]+:[0-9]+(:[0-9]+)?$"
+DURATION_PATTERN = r"^[0-9]+:[0-9]+(:[0-9]+)?\z"  # a line break after it counts
 
 
 def duration_seconds(text: Column | str, hours: bool = False) -> Column:

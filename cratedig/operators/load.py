@@ -581,4 +581,4 @@ def entity_history(acc: DataFrame) -> DataFrame:
 
 def entity_history_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the stored pages' masters and releases changed over time."""
-    return entity_history(accepted_pages(pages_for(scan_responses(spark, base_dir), ["master", "release"])))
+    return entity_history(accepted_pages(pages_for(scan_responses(spark, base_dir), ["master", "release"]), stage=True))

@@ -87,3 +87,16 @@ def test_insert_if_absent(spark):
 def test_a_duration_too_long_for_an_int_is_null(spark):
     rows = spark.createDataFrame([("99999999:10",), ("9" * 30 + ":10",), ("3:20",)], "d string")
     assert [r[0] for r in rows.select(E.duration_seconds("d")).collect()] == [None, None, 200]
+
+
+def test_a_line_break_after_digits_is_not_part_of_a_number(spark):
+    df = spark.createDataFrame([("x/12", "3:45"), ("x/12\n", "3:45\n")], "url string, duration string")
+    assert [tuple(r) for r in df.select(E.entity_id("url"), E.duration_seconds("duration")).collect()] == [(12, 225), (None, None)]
+
+
+def test_database_tables_have_declared_types_under_either_name():
+    from cratedig import schemas
+    from cratedig.sources.jdbc import declared_schema
+
+    assert declared_schema("master") == declared_schema("masters") == declared_schema("`catalog`.`Master`") == schemas.MASTER
+    assert declared_schema("composition") == schemas.COMPOSITION and declared_schema("visitors") is None

@@ -14,8 +14,8 @@ from cratedig.functions.pages import page_fields
 from cratedig.operators import load as LD
 from cratedig.sources.catalog import scan_catalog, scan_responses
 
-DIGITS = re.compile(r"^[0-9]+$")
-DURATION = re.compile(r"^[0-9]+:[0-9]+(:[0-9]+)?$")
+DIGITS = re.compile(r"^[0-9]+\Z")
+DURATION = re.compile(r"^[0-9]+:[0-9]+(:[0-9]+)?\Z")
 
 
 def _strip_quotes(s):
