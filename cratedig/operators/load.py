@@ -28,11 +28,13 @@ from cratedig import schemas
 from cratedig.operators import extract as X
 from cratedig.session import Materializer, new_work_dir
 from cratedig.sources.catalog import scan_catalog, scan_responses
+from cratedig.sources.page_store import DAY, FETCH, PageStore, fetch_day, fetch_days
 
 ORDER = ["fetched_at", "final_url", "pos"]
+Existing = DataFrame | list[DataFrame]  # stored rows, in one table or several that are looked up one by one
 
 
-def new_entity_rows(existing: DataFrame | None, incoming: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def new_entity_rows(existing: Existing | None, incoming: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One winning incoming row per key absent from ``existing``."""
     values = [c for c in columns if c not in keys]
     has_order = all(c in incoming.columns for c in ORDER)
@@ -59,19 +61,21 @@ def new_entity_rows(existing: DataFrame | None, incoming: DataFrame, keys: list[
     return _absent(winners, existing, keys).select(*columns)
 
 
-def _absent(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+def _absent(incoming: DataFrame, existing: Existing, keys: list[str]) -> DataFrame:
     """Rows of ``incoming`` whose ``keys`` do not occur in ``existing``.
 
-    The candidates are written once, so Spark knows their size. The stored table is
-    cut down to their keys first: Spark broadcasts a small batch's keys, and the
-    stored table is then read without being shuffled.
+    The candidates are written once, so Spark knows their size. A stored table is cut down to their keys first: Spark
+    broadcasts a small batch's keys, and the stored table is then read without being shuffled. A large batch is shuffled to
+    the buckets of a table that is bucketed by ``keys``, which isn't shuffled either.
     """
-    candidates = Materializer(incoming.sparkSession, "candidates")(incoming)
-    present = existing.select(*keys).join(candidates.select(*keys), keys, "left_semi").distinct()
-    return candidates.join(present, keys, "left_anti")
+    rows = candidates = Materializer(incoming.sparkSession, "candidates")(incoming)
+    for stored in existing if isinstance(existing, list) else [existing]:
+        present = stored.select(*keys).join(candidates.select(*keys), keys, "left_semi").distinct()
+        rows = rows.join(present, keys, "left_anti")
+    return rows
 
 
-def new_bridge_rows(existing: DataFrame | None, incoming: DataFrame, columns: list[str]) -> DataFrame:
+def new_bridge_rows(existing: Existing | None, incoming: DataFrame, columns: list[str]) -> DataFrame:
     """Each distinct incoming row not already present in ``existing``."""
     rows = incoming.select(*columns).distinct()
     if existing is None:
@@ -93,7 +97,7 @@ def insert_if_absent(
     return added if existing is None else existing.unionByName(added)
 
 
-def new_rows(table: str, existing: DataFrame | None, acc: DataFrame) -> DataFrame:
+def new_rows(table: str, existing: Existing | None, acc: DataFrame) -> DataFrame:
     schema, keys, _ = schemas.CATALOG[table]
     incoming = X.INCOMING[table](acc)
     columns = [f.name for f in schema.fields]
@@ -309,6 +313,7 @@ def load_batch(
     tables: list[str] | None = None,
     on_added=None,
     parallel_tables: int = 8,
+    pages_dir: str | None = None,
 ) -> DataFrame:
     """Load one batch of responses into the catalog; returns (table_name, rows_added).
 
@@ -317,31 +322,29 @@ def load_batch(
     record written last. Replaying a committed batch id writes nothing and returns
     its recorded counts; replaying an uncommitted one overwrites its partial output.
     ``on_added(table, rows, batch_id)`` may write derived outputs before the commit.
+    Parsed pages are kept under ``pages_dir``, by default within the catalog folder;
+    loads that share it parse each page once between them.
     """
     tables = tables or schemas.CATALOG_TABLES
     commit_path = f"{catalog_dir}/{COMMITS}/batch={batch_id}"
     batches = committed_batches(spark, catalog_dir)
     if batch_id not in _commit_ids(spark, catalog_dir):
-        staging = f"{catalog_dir}/_staging/batch={batch_id}"
-        X.parse_pages(pages_for(responses, tables), dedupe=False).write.mode("overwrite").parquet(staging)
-        details = X.detail_pages(spark.read.schema(X.PAGE_SCHEMA).parquet(staging))
+        pages = PageStore(spark, pages_dir or f"{catalog_dir}/_pages").pages(pages_for(responses, tables))
+        details = X.detail_pages(pages)
         # every fetch's action (process, drop or retry), so the next crawl can pick up the retries
         from cratedig.operators.crawl import triage_responses
 
-        triage = triage_responses(responses)
-        seen_triage = _committed_side(spark, catalog_dir, "_triage", TRIAGE_SCHEMA, batches)
-        if seen_triage is not None:
-            triage = triage.join(seen_triage.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
-        triage.write.mode("overwrite").parquet(f"{catalog_dir}/_triage/batch={batch_id}")
-        rejects = X.rejected(details).dropDuplicates(["url", "fetched_at"])
-        seen = _committed_rejects(spark, catalog_dir, batches)
-        if seen is not None:
-            rejects = rejects.join(seen.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
-        rejects.write.mode("overwrite").parquet(f"{catalog_dir}/_rejected/batch={batch_id}")
+        days = fetch_days(responses)  # only their part of the history can hold the same fetches
+        for folder, rows in (("_triage", triage_responses(responses)), ("_rejected", X.rejected(details).dropDuplicates(FETCH))):
+            seen = _committed_side(spark, catalog_dir, folder, SIDE_TABLES[folder], batches, days)
+            if seen is not None:
+                rows = rows.join(seen.select(*FETCH), FETCH, "left_anti")
+            _write_side(rows, f"{catalog_dir}/{folder}/batch={batch_id}")
         acc = X.accepted(details)
 
         def write_table(table: str) -> tuple[str, int]:
-            current = catalog_table(spark, catalog_dir, table, stored.get(table), batches)
+            parts = [stored.get(table), catalog_table(spark, catalog_dir, table, None, batches)]
+            current = [part for part in parts if part is not None] or None
             out = f"{catalog_dir}/{table}/batch={batch_id}"
             new_rows(table, current, acc).write.mode("overwrite").parquet(out)
             added = spark.read.schema(schemas.CATALOG[table][0]).parquet(out)
@@ -366,33 +369,15 @@ def rows_added(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return commits.groupBy("table_name").agg(F.sum("rows_added").cast("bigint").alias("rows_added"))
 
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("batch", T.StringType()),
-    ]
-)
-
-
-def _committed_rejects(spark: SparkSession, catalog_dir: str, batches: list[str]) -> DataFrame | None:
-    if not batches:
-        return None
-    df = _read_or_none(spark, f"{catalog_dir}/_rejected", REJECT_SCHEMA)
-    return None if df is None else df.filter(F.col("batch").isin(batches))
-
-
 def rejected_table(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
     """Quarantined pages of committed batches, each rejected fetch once."""
-    return _committed_rejects(spark, catalog_dir, committed_batches(spark, catalog_dir))
+    return _committed_side(spark, catalog_dir, "_rejected", SIDE_TABLES["_rejected"], committed_batches(spark, catalog_dir))
 
 
-def load_catalog(spark: SparkSession, base_dir: str, catalog_dir: str, batch_id: str | None = None) -> DataFrame:
+def load_catalog(spark: SparkSession, base_dir: str, catalog_dir: str, batch_id: str | None = None, pages_dir: str | None = None) -> DataFrame:
     """Batch job: load the stored responses under ``base_dir`` into the catalog at ``catalog_dir``."""
     stored = stored_tables(spark, base_dir)
-    return load_batch(spark, scan_responses(spark, base_dir), stored, catalog_dir, batch_id or uuid.uuid4().hex)
+    return load_batch(spark, scan_responses(spark, base_dir), stored, catalog_dir, batch_id or uuid.uuid4().hex, pages_dir=pages_dir)
 
 
 def load_catalog_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,7 +396,7 @@ def load_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
     half = F.pmod(F.xxhash64("url"), F.lit(2))
     for part in range(2):
         load_batch(spark, responses.filter(half == part), stored, catalog_dir, f"part-{part}")
-    return rejected_table(spark, catalog_dir).drop("batch")
+    return rejected_table(spark, catalog_dir)
 
 
 # Side tables kept per batch next to the catalog tables: (folder, schema).
@@ -426,12 +411,24 @@ TRIAGE_SCHEMA = T.StructType(
 )
 
 
-def _committed_side(spark, catalog_dir, folder, schema, batches) -> DataFrame | None:
+def _committed_side(spark, catalog_dir, folder, schema, batches, days: list[str] | None = None) -> DataFrame | None:
+    """A side table's rows of ``batches``; with ``days``, only what was fetched then is read."""
     if not batches:
         return None
-    full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+    full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField(DAY, T.StringType())])
     df = _read_or_none(spark, f"{catalog_dir}/{folder}", full)
-    return None if df is None else df.filter(F.col("batch").isin(batches)).drop("batch")
+    if df is None:
+        return None
+    df = df.filter(F.col("batch").isin(batches))
+    return (df if days is None else df.filter(F.col(DAY).isin(days))).drop("batch", DAY)
+
+
+def _write_side(rows: DataFrame, path: str) -> None:
+    """Writes a side table's rows; those about fetches are filed by day."""
+    if "fetched_at" in rows.columns:
+        rows.withColumn(DAY, fetch_day()).write.mode("overwrite").partitionBy(DAY).parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(path)
 
 
 def triage_table(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
@@ -441,7 +438,14 @@ def triage_table(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
 
 SIDE_TABLES = {
     "_triage": TRIAGE_SCHEMA,
-    "_rejected": T.StructType(REJECT_SCHEMA.fields[:-1]),
+    "_rejected": T.StructType(
+        [
+            T.StructField("url", T.StringType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("kind", T.StringType()),
+            T.StructField("reason", T.StringType()),
+        ]
+    ),
     "_decades": T.StructType([T.StructField("decade", T.StringType()), T.StructField("count", T.LongType())]),
 }
 
@@ -464,12 +468,9 @@ def compact_catalog(spark: SparkSession, catalog_dir: str, compaction_id: str |
         if rows is not None:
             rows.write.mode("overwrite").parquet(f"{catalog_dir}/{table}/batch={cid}")
     for folder, schema in SIDE_TABLES.items():
-        full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
-        side = _read_or_none(spark, f"{catalog_dir}/{folder}", full)
+        side = _committed_side(spark, catalog_dir, folder, schema, live)
         if side is not None:
-            side.filter(F.col("batch").isin(live)).drop("batch").write.mode("overwrite").parquet(
-                f"{catalog_dir}/{folder}/batch={cid}"
-            )
+            _write_side(side, f"{catalog_dir}/{folder}/batch={cid}")
     spark.createDataFrame([(b,) for b in live], "superseded string").coalesce(1).write.mode("overwrite").parquet(
         f"{catalog_dir}/{SUPERSEDED}/batch={cid}"
     )

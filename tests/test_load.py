@@ -162,3 +162,50 @@ def test_load_records_the_triage(spark, sf001, first_load):
     direct = C.triage_responses(scan_responses(spark, sf001))
     assert triage.exceptAll(direct).count() == 0
     assert triage.select("url", "fetched_at").distinct().count() == direct.count()
+
+
+def test_a_second_load_parses_no_page(spark, sf0001, tmp_path):
+    from cratedig.sources.page_store import PageStore
+
+    pages = str(tmp_path / "pages")
+    first = _counts(LD.load_catalog(spark, sf0001, str(tmp_path / "one"), pages_dir=pages))
+    files = {p for p in (tmp_path / "pages").rglob("*.parquet")}
+    assert _counts(LD.load_catalog(spark, sf0001, str(tmp_path / "two"), pages_dir=pages)) == first
+    assert files == {p for p in (tmp_path / "pages").rglob("*.parquet")}
+    # pages of a day that is only partly kept are completed
+    responses = scan_responses(spark, sf0001)
+    store = PageStore(spark, str(tmp_path / "partly"))
+    store.pages(responses.where("kind = 'master'"))
+    key = ["url", "fetched_at"]
+    got = sorted(map(tuple, store.pages(responses).dropDuplicates(key).collect()), key=str)
+    assert got == sorted(map(tuple, X.parse_pages(responses).collect()), key=str)
+
+
+def test_large_batches_leave_a_bucketed_table_in_place(spark, sf0001, tmp_path):
+    from cratedig.sources.bucketed import bucket_catalog, open_bucketed
+
+    plain = LD.stored_tables(spark, sf0001)
+    bucket_catalog(spark, sf0001, str(tmp_path / "buckets"), 8, "first_")
+    bucketed = open_bucketed(spark, str(tmp_path / "buckets"), 8, "again_")
+    acc = LD.accepted_pages(scan_responses(spark, sf0001), stage=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a batch too large to broadcast
+    try:
+        for table in ("release", "credit"):
+            rows = LD.new_rows(table, bucketed[table], acc)
+            plan = rows._jdf.queryExecution().executedPlan().toString().split("\n")
+            depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in plan]
+            scans = [i for i, line in enumerate(plan) if "Scan parquet" in line and "again_" in line]
+            assert scans
+            for scan in scans:
+                above, at = [], depth[scan]
+                for i in range(scan - 1, -1, -1):
+                    if depth[i] < at:
+                        above.append(plan[i])
+                        at = depth[i]
+                    if "Join" in plan[i] and depth[i] <= at:
+                        break
+                assert not any("Exchange" in line for line in above), above
+            assert sorted(map(tuple, rows.collect()), key=str) == sorted(map(tuple, LD.new_rows(table, plain[table], acc).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
