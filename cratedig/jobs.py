@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from cratedig.operators import crawl, load
-from cratedig.plans import analytics, clustering, quality, reports
+from cratedig.operators import crawl, load, refresh
+from cratedig.plans import analytics, clustering, identity, quality, reports
+from cratedig.sources import dump
 from cratedig.streaming import catalog_stream, monitors
 
 JOBS = {
@@ -48,6 +49,11 @@ JOBS = {
     "export_catalog": load.export_catalog_query,
     "entity_history": load.entity_history_query,
     "load_conflicts": load.load_conflicts_query,
+    "refresh_catalog": refresh.refresh_catalog_query,
+    "import_database": dump.import_database_query,  # the folder is that of the dump
+    "merge_redirects": identity.merge_redirects_query,
+    "group_editions": identity.group_editions_query,
+    "artist_distances": identity.artist_distances_query,
     **{
         name: getattr(clustering, f"{name}_query")
         for name in (
