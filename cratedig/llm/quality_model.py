@@ -175,7 +175,8 @@ def scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE):
             yield pa.record_batch([*batch.columns[:2], pa.array([r.tobytes() for r in rows], pa.binary())], names=["id", "quality", "features"])
 
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
-    rows = chosen.select(F.col("id").cast("long"), "quality").join(texts, "id").select("id", "quality", "text")
+    # at most ``sample`` ids are broadcast, so that texts are picked where they are read
+    rows = texts.join(F.broadcast(chosen), "id").select(F.col("id").cast("long"), "quality", "text")
     learned = rows.mapInArrow(features, "id long, quality int, features binary").orderBy(F.xxhash64("id"), "id", "features").limit(sample).toPandas()
     network = None
     if len(learned):

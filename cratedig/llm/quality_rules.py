@@ -1,12 +1,13 @@
 """Rule-based quality filter, built from Spark's own expressions alone.
 
 A text's distributions of character classes and of common words are compared with those of ordinary prose in several
-languages by Jensen-Shannon distance. The language it is nearest to counts. Texts too short for stable shares are judged
+languages by Jensen-Shannon distance. The language it is nearest to counts, out of those whose common words it uses. Texts too short for stable shares are judged
 by the base rules only.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,7 @@ SPACE = r"[\x20\x09-\x0D]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_DISTANCE = 0.25
+MAX_WORD_DISTANCE = 0.86  # of the words alone, where 1 is a text without any of the language's common words
 
 
 def _total(values: Column, zero: Column) -> Column:
@@ -53,6 +55,12 @@ def jensen_shannon(shares: Column, reference: Sequence[float]) -> Column:
     return F.sqrt(F.greatest(_total(F.zip_with(F.array_append(shares, rest), known, term), F.lit(0.0)) / 2, F.lit(0.0)))
 
 
+def distance_without(total: float) -> float:
+    """The Jensen-Shannon distance of a text that has none of a reference's words, whose shares sum up to ``total``."""
+    rest = 1 - total
+    return math.sqrt((total + math.log2(2 / (1 + rest)) + rest * math.log2(2 * rest / (1 + rest))) / 2)
+
+
 def _only(text: Column, characters: str) -> Column:
     """How many characters of a regular-expression class a text has."""
     return F.char_length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
@@ -90,7 +98,8 @@ def with_measures(docs: DataFrame, name: str) -> DataFrame:
 
     Words are runs of characters other than ASCII white space. A null text has none. ``distance`` is null for texts of
     under ``MIN_WORDS`` words, which ``base_failed`` rejects, as it does texts of which over half lies in repeated
-    three-word windows. ``kept`` is false for these, and for texts further than ``MAX_DISTANCE`` from every language.
+    three-word windows. ``kept`` is false for these, and for texts further than ``MAX_DISTANCE`` from every language. A language whose common
+    words a text lacks (``MAX_WORD_DISTANCE``) is at distance 1.
     """
     text, words, n = F.col("_text"), F.col("_words"), F.col("_n")
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.coalesce(F.col("text"), F.lit("")).alias("_text"))
@@ -129,13 +138,19 @@ def with_measures(docs: DataFrame, name: str) -> DataFrame:
     )
     counted = counted.withColumn("_classes", F.array(*(c / size for c in classes))).withColumn("_found", found)
 
-    def distance(language: str) -> Column:
+    def word_distance(language: str) -> Column:
         shares = WORD_SHARES[language]
-        own = F.array(*(F.col("_found")[common.index(w)] for w in shares))
-        return (jensen_shannon(F.col("_classes"), CLASS_SHARES[language]) + jensen_shannon(own, list(shares.values()))) / 2
+        found = jensen_shannon(F.array(*(F.col("_found")[common.index(w)] for w in shares)), list(shares.values()))
+        return F.struct(found.alias("found"), F.lit(MAX_WORD_DISTANCE * distance_without(sum(shares.values()))).alias("limit"))
+
+    def both(by_class: Column, by_word: Column) -> Column:
+        return F.when(by_word["found"] <= by_word["limit"], (by_class + by_word["found"]) / 2).otherwise(1.0)
 
     failed = (n < MIN_WORDS) | (100 * F.col("_repeated") > MAX_REPEATED_PERCENT * n)
-    judged = counted.withColumn("_failed", failed).withColumn("_distance", F.when(n >= MIN_WORDS, F.least(*map(distance, CLASS_SHARES))))
+    compared = counted.withColumn("_by_class", F.array(*(jensen_shannon(F.col("_classes"), shares) for shares in CLASS_SHARES.values())))
+    compared = compared.withColumn("_by_word", F.array(*map(word_distance, CLASS_SHARES)))
+    distance = F.when(n >= MIN_WORDS, F.array_min(F.zip_with("_by_class", "_by_word", both)))
+    judged = compared.withColumn("_failed", failed).withColumn("_distance", distance)
     result = F.struct(
         n.alias("n_words"),
         F.col("_word_chars").alias("word_chars"),

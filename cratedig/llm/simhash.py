@@ -200,13 +200,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BIT
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that of the smallest doc_id; all columns stay.
 
-    Of repeated rows with one doc_id, one stays. Rows without doc_id can't be told apart, so they all stay.
+    Of repeated rows with one doc_id, that with the smallest text stays. Rows without doc_id can't be told apart, so they
+    all stay. Only ids are compared: documents to leave out, and those that repeat, are few beside the others.
     """
-    found = near_duplicates(docs)
-    chosen = unused(docs, "_chosen")
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias(chosen)).distinct()
-    kept = docs.join(first, F.col("doc_id").cast("long") == F.col(chosen)).drop(chosen).dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    keep = Materializer(docs.sparkSession, "firsts")
+    first, key = F.max(F.col("doc_id") == F.col("component_id")), unused(docs, "_key")
+    found = keep(near_duplicates(docs).where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(key)).agg(first.alias("first"), F.count(F.lit(1)).alias("rows")))
+    others, repeated = keep(found.where("NOT first OR rows > 1").select(key)), keep(found.where("first AND rows > 1").select(key))
+    same = F.col("doc_id").cast("long") == F.col(key)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    one_each = docs.join(repeated, same, "left_semi").groupBy("doc_id").agg(F.min_by(whole, F.coalesce("text", F.lit(""))).alias("row"))
+    return docs.join(others, same, "left_anti").unionByName(one_each.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
