@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm.components import components
 from cratedig.llm.workers import table
+from cratedig.operators.graph import components
 from cratedig.session import Materializer, ensure_importable
 
 COSINE = 0.95

@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm.components import components
 from cratedig.llm.workers import slices, table, unused
+from cratedig.operators.graph import components
 from cratedig.session import Materializer, ensure_importable
 
 SHINGLE = 4
