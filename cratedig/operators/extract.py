@@ -67,18 +67,23 @@ def _arrow_schema() -> pa.Schema:
     return pa.schema(fields)
 
 
+PAGES = 128  # pages parsed and returned at a time, so that a worker's memory does not grow with the batches it is sent
+
+
 def _parse_batches(batches):
     schema = _arrow_schema()
     for batch in batches:
-        cols = batch.to_pydict()
-        out = {name: [] for name in schema.names}
-        for i in range(batch.num_rows):
-            rec = page_fields(cols["html"][i], cols["kind"][i])
-            for k in ("url", "final_url", "kind", "fetched_at"):
-                out[k].append(cols[k][i])
-            for f in FIELDS:
-                out[f].append(rec[f])
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+        for start in range(0, batch.num_rows, PAGES):
+            part = batch.slice(start, PAGES)
+            cols = part.to_pydict()
+            out = {name: [] for name in schema.names}
+            for i in range(part.num_rows):
+                rec = page_fields(cols["html"][i], cols["kind"][i])
+                for k in ("url", "final_url", "kind", "fetched_at"):
+                    out[k].append(cols[k][i])
+                for f in FIELDS:
+                    out[f].append(rec[f])
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def processable(responses: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Hand-written pages: parsing and the rows each catalog table receives."""
 
+import gc
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
+
 from cratedig import schemas
 from cratedig.functions.pages import page_fields
 from cratedig.operators import crawl as C
@@ -201,3 +204,22 @@ def test_only_the_first_next_page_element_counts():
 def test_the_short_artist_link_counts_on_master_pages_only():
     html = '<div id="profile_title"><span><a href="/artist/1-A">A</a></span></div>'
     assert [page_fields(html, kind)["artist_found"] for kind in ("master", "release")] == [True, False]
+
+
+def test_a_large_batch_is_parsed_in_parts_of_bounded_size():
+    n = 3 * X.PAGES + 5
+    columns = {"url": [f"{BASE}/{i}" for i in range(n)], "final_url": [BASE] * n, "kind": ["master"] * n, "fetched_at": [datetime(2026, 3, 1)] * n, "html": [MASTER] * n}
+    parts = list(X._parse_batches([pa.RecordBatch.from_pydict(columns)]))
+    assert [part.num_rows for part in parts] == [X.PAGES] * 3 + [5]
+    assert [url for part in parts for url in part.column("url").to_pylist()] == columns["url"]
+
+
+def test_a_parsed_page_leaves_nothing_to_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        for kind, html in (("master", MASTER), ("release", RELEASE), ("listing", LISTING)):
+            page_fields(html, kind)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
