@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -227,6 +228,35 @@ def test_embedding_links_equal_comparing_all_pairs(spark):
     assert embedding_dedup.link_vectors(table.limit(0)).count() == 0
 
 
+def test_tiles_of_vectors_meet_without_being_shuffled_in_pairs(spark, monkeypatch):
+    plans = []
+
+    class Recorder(embedding_dedup.Materializer):
+        def __call__(self, df):
+            plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+            return super().__call__(df)
+
+    monkeypatch.setattr(embedding_dedup, "Materializer", Recorder)
+    monkeypatch.setattr(embedding_dedup, "TILE", 16)
+    angles = np.arange(20) * 0.3  # on a circle each vector links with the next one only, also from tile to tile
+    table = spark.createDataFrame([(i, [math.cos(a), math.sin(a)]) for i, a in enumerate(angles.tolist())], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.link_vectors(table).collect()}
+    assert got == {i: (1 if i in (0, 19) else 2, 0) for i in range(20)}
+    compared = [plan for columns, plan in plans if columns == ["id", "links", "root"]]
+    assert len(compared) == 1 and "Exchange" not in compared[0]
+
+
+def test_linked_vectors_are_those_of_all_products_in_dense_and_sparse_strips():
+    draw = np.random.default_rng(9)
+    x = np.concatenate([draw.normal(size=(300, 24)), draw.normal(size=24) + draw.normal(size=(300, 24)) * 0.23])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    axes = np.linalg.eigh(x.T @ x)[1][:, ::-1]
+    for a, b, same in ((x, x, True), (x[:350], x[350:], False)):
+        expected = (np.triu(a @ b.T, 1) if same else a @ b.T) >= 0.95
+        pairs = [pair for i, j in embedding_dedup.linked(a, b, axes, 0.95, same) for pair in zip(i.tolist(), j.tolist())]
+        assert len(pairs) > 1000 and sorted(pairs) == list(zip(*(c.tolist() for c in np.nonzero(expected))))
+
+
 def test_rules_measure_what_plain_python_does(spark, docs):
     prose = "the of and to in is that a word goes here, and then the next one. " * 2 + " ".join(f"some{i} plain words" for i in range(30))
     symbols = " ".join(f"w{i}***%%%" for i in range(80))
